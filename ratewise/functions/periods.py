@@ -146,7 +146,7 @@ def parse_date_strict(text: Column, fmt: str = "yyyy-MM-dd") -> Column:
     """Date from text written exactly in ``fmt``; null when padded, impossible
     (2023-02-29) or written another way."""
     pattern = {"yyyy-MM-dd": r"^\d{4}-\d{2}-\d{2}$", "yyyyMMdd": r"^\d{8}$"}.get(fmt)
-    parsed = F.try_to_date(text, F.lit(fmt))
+    parsed = F.try_to_date(text, fmt)
     if pattern is None:
         return parsed
     return F.when(text.rlike(pattern), parsed)
