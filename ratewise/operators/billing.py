@@ -44,9 +44,10 @@ EXTRACT_COLUMNS = ["year", "period", "account_code", "usage_start_date", "usage_
 
 def _ordered_join(entries: Column, *order: Column, sep: str = ",") -> Column:
     """Aggregate: ``entries`` joined by ``sep`` in ``order`` (nulls first); null
-    entries are skipped."""
+    entries are skipped, and a group with no entry left gives null (entries
+    are never empty, so an empty join means none was left)."""
     packed = F.sort_array(F.collect_list(F.struct(*order, entries.alias("entry"))))
-    return F.array_join(F.transform(packed, lambda x: x["entry"]), sep)
+    return F.nullif(F.array_join(F.transform(packed, lambda x: x["entry"]), sep), F.lit(""))
 
 
 # ---------------------------------------------------------------- normalizing
@@ -97,7 +98,7 @@ def rate_totals(summary: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("n_rows")))
 
 
-def rate_entry(totals_row_cols: dict[str, Column] | None = None) -> Column:
+def rate_entry() -> Column:
     """``code,units,rate,money`` of one rate total; null if any part is null."""
     return F.concat(F.col("rate_code"), F.lit(","), decimal_text(F.col("resource_units"), 8), F.lit(","),
                     decimal_text(F.col("rate_value"), 8), F.lit(","), decimal_text(F.col("money_value"), 2))

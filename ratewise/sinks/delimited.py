@@ -55,17 +55,19 @@ def order_columns(order: list) -> list[str]:
     return [c if isinstance(c, str) else str(c) for c in order]
 
 
-def write_text_file(spark: SparkSession, lines: DataFrame, target: str) -> str:
+def write_text_file(spark: SparkSession, lines: DataFrame, target: str, ordered: bool = False) -> str:
     """Overwrite ``target`` with the ``line`` column of ``lines`` in
-    ``line_no`` order, each line ended by a newline.
+    ``line_no`` order (or, with ``ordered``, in the order ``lines`` already
+    has), each line ended by a newline.
 
     Partitions are written in parallel, in order, to a fresh staging folder;
     the parts are then concatenated into the one target file with Hadoop's
     file system streams.
     """
     staging = scratch_location(spark, "export")
-    (lines.repartitionByRange("line_no").sortWithinPartitions("line_no")
-     .select("line").write.mode("overwrite").text(staging))
+    if not ordered:
+        lines = lines.repartitionByRange("line_no").sortWithinPartitions("line_no")
+    lines.select("line").write.mode("overwrite").text(staging)
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     src_path = jvm.org.apache.hadoop.fs.Path(staging)
