@@ -10,8 +10,6 @@ Layouts, below a root such as ``/srv``:
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,31 +18,48 @@ from ratewise.functions.periods import parse_date_strict
 DEFAULT_ROOT = "/srv"
 
 
-def _root_re(root: str) -> str:
-    return "^" + re.escape(root.rstrip("/"))
+def path_components(path: Column, root: str = DEFAULT_ROOT) -> Column:
+    """Components of ``path`` below ``root`` (split on ``/``, empty ones kept),
+    or null when ``path`` is not below ``root``. Splitting once and comparing
+    components keeps the parsers inside whole-stage codegen, with no regular
+    expression per part."""
+    prefix = root.rstrip("/") + "/"
+    return F.when(path.startswith(prefix), F.split(path.substr(len(prefix) + 1, 1 << 30), "/"))
+
+
+def _shaped(path: Column, root: str, size: int, fixed: dict[int, str],
+            components: Column | None = None) -> tuple[Column, Column]:
+    """``(parts, ok)``: ``ok`` holds when the path has exactly ``size``
+    non-empty components below the root and ``fixed`` components equal their
+    given names. ``components`` may give the split already made."""
+    parts = path_components(path, root) if components is None else components
+    ok = (F.size(parts) == size) & ~F.array_contains(parts, F.lit(""))
+    for index, name in fixed.items():
+        ok = ok & (F.get(parts, index) == F.lit(name))
+    return parts, F.coalesce(ok, F.lit(False))
 
 
 def host_of(path: Column, root: str = DEFAULT_ROOT) -> Column:
     """The host folder directly below the root, or null."""
-    return F.nullif(F.regexp_extract(path, _root_re(root) + r"/([^/]+)", 1), F.lit(""))
+    return F.nullif(F.get(path_components(path, root), 0), F.lit(""))
 
 
-def area_parts(path: Column, area: str | None, root: str = DEFAULT_ROOT) -> dict[str, Column]:
+def area_parts(path: Column, area: str | None, root: str = DEFAULT_ROOT,
+               components: Column | None = None) -> dict[str, Column]:
     """Parts of ``<root>/<host>/<area>/<process>/<feed>/<name>``; nulls if the
-    path has another shape. ``area`` None accepts any area."""
-    area_re = "([^/]+)" if area is None else "(" + re.escape(area) + ")"
-    pattern = _root_re(root) + r"/([^/]+)/" + area_re + r"/([^/]+)/([^/]+)/([^/]+)$"
-    ok = path.rlike(pattern)
+    path has another shape. ``area`` None accepts any area; ``components``
+    may give ``path_components(path, root)`` already computed."""
+    parts, ok = _shaped(path, root, 5, {} if area is None else {1: area}, components)
 
     def part(i: int) -> Column:
-        return F.when(ok, F.regexp_extract(path, pattern, i))
+        return F.when(ok, F.get(parts, i))
 
-    name = part(5)
+    name = part(4)
     return {
-        "host": part(1),
-        "area": part(2),
-        "process": part(3),
-        "feed": part(4),
+        "host": part(0),
+        "area": part(1),
+        "process": part(2),
+        "feed": part(3),
         "name": name,
         "log_date": day_of_file_name(name),
     }
@@ -59,12 +74,11 @@ def day_of_file_name(name: Column) -> Column:
 
 def feed_dir_parts(path: Column, area: str, root: str = DEFAULT_ROOT) -> dict[str, Column]:
     """Parts of a feed directory ``<root>/<host>/<area>/<process>/<feed>``."""
-    pattern = _root_re(root) + r"/([^/]+)/" + re.escape(area) + r"/([^/]+)/([^/]+)$"
-    ok = path.rlike(pattern)
+    parts, ok = _shaped(path, root, 4, {1: area})
     return {
-        "host": F.when(ok, F.regexp_extract(path, pattern, 1)),
-        "process": F.when(ok, F.regexp_extract(path, pattern, 2)),
-        "feed": F.when(ok, F.regexp_extract(path, pattern, 3)),
+        "host": F.when(ok, F.get(parts, 0)),
+        "process": F.when(ok, F.get(parts, 2)),
+        "feed": F.when(ok, F.get(parts, 3)),
     }
 
 
@@ -86,22 +100,20 @@ def day_file(directory: Column, day: Column) -> Column:
 
 def job_log_parts(path: Column, root: str = DEFAULT_ROOT) -> dict[str, Column]:
     """Host, job id and file name of ``<root>/<host>/jobrunner/logs/<job_id>/<name>``."""
-    pattern = _root_re(root) + r"/([^/]+)/jobrunner/logs/([^/]+)/([^/]+)$"
-    ok = path.rlike(pattern)
+    parts, ok = _shaped(path, root, 5, {1: "jobrunner", 2: "logs"})
     return {
-        "host": F.when(ok, F.regexp_extract(path, pattern, 1)),
-        "job_id": F.when(ok, F.regexp_extract(path, pattern, 2)),
-        "name": F.when(ok, F.regexp_extract(path, pattern, 3)),
+        "host": F.when(ok, F.get(parts, 0)),
+        "job_id": F.when(ok, F.get(parts, 3)),
+        "name": F.when(ok, F.get(parts, 4)),
     }
 
 
 def job_log_dir_parts(path: Column, root: str = DEFAULT_ROOT) -> dict[str, Column]:
     """Host and job id of a log directory ``<root>/<host>/jobrunner/logs/<job_id>``."""
-    pattern = _root_re(root) + r"/([^/]+)/jobrunner/logs/([^/]+)$"
-    ok = path.rlike(pattern)
+    parts, ok = _shaped(path, root, 4, {1: "jobrunner", 2: "logs"})
     return {
-        "host": F.when(ok, F.regexp_extract(path, pattern, 1)),
-        "job_id": F.when(ok, F.regexp_extract(path, pattern, 2)),
+        "host": F.when(ok, F.get(parts, 0)),
+        "job_id": F.when(ok, F.get(parts, 3)),
     }
 
 
@@ -111,10 +123,11 @@ def job_log_dir(host: Column, job_id: Column, root: str = DEFAULT_ROOT) -> Colum
 
 
 def parent_of(path: Column) -> Column:
-    """The directory holding ``path``."""
-    return F.regexp_extract(path, r"^(.*)/[^/]*$", 1)
+    """The directory holding ``path``; empty when it has no ``/``."""
+    keep = F.length(path) - F.length(name_of(path)) - F.lit(1)
+    return F.when(path.contains("/"), F.substring(path, F.lit(1), keep)).otherwise(F.lit(""))
 
 
 def name_of(path: Column) -> Column:
     """The last component of ``path``."""
-    return F.regexp_extract(path, r"([^/]*)$", 1)
+    return F.substring_index(path, "/", -1)

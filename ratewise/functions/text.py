@@ -38,6 +38,38 @@ def split_csv_fields(line: Column) -> Column:
     return F.when(line == "", F.array().cast("array<string>")).otherwise(F.transform(parts, unquote_field))
 
 
+# One field and its comma, taken the way the splitter above takes it: the
+# quoted form when it is followed by a comma, else the run up to the next
+# comma. The atomic group keeps a later failure from re-splitting earlier
+# fields, so an anchored repetition reproduces the splitter's first fields.
+_FIELD_UNIT = r'(?>"(?:[^"]|"")*+",|[^,]*,)'
+# The next field itself, chosen the same way, with its comma left unread.
+_FIELD_TEXT = r'((?>"(?:[^"]|"")*+"(?=,)|[^,]*(?=,)))'
+
+
+def has_fields(line: Column, n: int) -> Column:
+    """Whether the line has at least ``n`` CSV fields, as ``split_csv_fields``
+    counts them; one anchored match instead of a full split."""
+    if n <= 0:
+        return F.when(line.isNotNull(), F.lit(True))
+    return (line != "") & F.concat(line, F.lit(",")).rlike("^" + _FIELD_UNIT + "{%d}" % n)
+
+
+def csv_field_text(line: Column, index: int) -> Column:
+    """Field ``index`` (from 0) of the line as written, quotes included, or
+    null when the line has fewer fields. Reads only the fields up to
+    ``index``; ``unquote_field`` of it equals ``split_csv_fields(line)[index]``."""
+    text = F.concat(line, F.lit(","))
+    pattern = "^" + _FIELD_UNIT + "{%d}" % index + _FIELD_TEXT
+    return F.when((line != "") & text.rlike(pattern), F.regexp_extract(text, pattern, 1))
+
+
+def csv_field(line: Column, index: int) -> Column:
+    """Field ``index`` (from 0) of the line, unquoted as ``split_csv_fields``
+    gives it, or null when the line has fewer fields."""
+    return unquote_field(csv_field_text(line, index))
+
+
 def decimal_text(col: Column, scale: int) -> Column:
     """Plain decimal text with ``scale`` digits, rounded half up, leading zero kept."""
     return col.cast(f"decimal(38,{scale})").cast("string")

@@ -33,5 +33,16 @@ def hosts(inventory: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
             .where(F.col("host").isNotNull()).distinct())
 
 
+def with_columns_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """``df`` plus ``columns``, each evaluated once per row.
+
+    The columns come out of a one-element ``inline`` (a generator). A filter
+    on them stays above it instead of being pushed below with the expressions
+    copied into every predicate (filters get no common-subexpression
+    elimination), while filters on ``df``'s own columns still run first.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
+
+
 def typed_null(data_type: str) -> Column:
     return F.lit(None).cast(data_type)

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from ratewise.functions.messages import message_for
 from ratewise.functions.paths import DEFAULT_ROOT, day_file, feed_dir, feed_dir_parts
 from ratewise.functions.periods import as_date, as_utc_timestamp, day_sequence, slot_sequence
-from ratewise.operators.common import bounded_rows, hosts, literal_structs, typed_null
+from ratewise.functions.text import csv_field_text, has_fields, split_csv_fields, unquote_field
+from ratewise.operators.common import bounded_rows, hosts, literal_structs, typed_null, with_columns_once
 
 REQUIRED_FIELDS = ("ActionInProgress", "NetworkZone", "TemplateName")
 FEED_KEYS = ["host", "process", "feed"]
@@ -46,39 +47,50 @@ def classify_providers(providers: DataFrame) -> DataFrame:
 
 def readable(records: DataFrame) -> DataFrame:
     """Records with at least four fields (a start time at index 3)."""
-    return records.where(F.size("fields") >= 4)
+    return records.where(has_fields(F.col("raw"), 4))
+
+
+def with_start_time(records: DataFrame) -> DataFrame:
+    """``records`` plus ``start_time``, the field at index 3, null for records
+    with fewer than four fields. The field is cut out of ``raw`` once per
+    record, without splitting the whole line."""
+    cut = with_columns_once(records, {"_start": csv_field_text(F.col("raw"), 3)})
+    return cut.withColumn("start_time", unquote_field(F.col("_start"))).drop("_start")
 
 
 def missing_fields(fields: Column, required=REQUIRED_FIELDS) -> Column:
     """Required names absent as whole fields, in the order given."""
-    return F.filter(F.array(*[F.lit(n) for n in required]), lambda n: ~F.array_contains(fields, n))
+    if not required:
+        return F.array().cast("array<string>")
+    return F.array_compact(F.array(*[F.when(~F.array_contains(fields, F.lit(n)), F.lit(n)) for n in required]))
 
 
 def records_missing_metadata(records: DataFrame, required=REQUIRED_FIELDS) -> DataFrame:
     """Readable records lacking any required metadata name, with the names."""
-    return (readable(records)
-            .select("host", "process", "feed", "log_date", "raw",
-                    missing_fields(F.col("fields"), required).alias("missing"))
+    missing = with_columns_once(readable(records).select("host", "process", "feed", "log_date", "raw", "fields"),
+                                {"missing": missing_fields(F.col("fields"), required)})
+    return (missing.select("host", "process", "feed", "log_date", "raw", "missing")
             .where(F.size("missing") > 0))
 
 
 def unreadable_records(records: DataFrame) -> DataFrame:
     """Records with fewer than four fields, with their field count."""
-    return (records.where(F.size("fields") < 4)
+    return (records.where(~has_fields(F.col("raw"), 4))
             .select("host", "process", "feed", "log_date", "raw", F.size("fields").cast("int").alias("n_fields")))
 
 
 def observed_hours(records: DataFrame) -> DataFrame:
     """Distinct start times per daily file, with line and distinct-line counts."""
-    return (readable(records)
-            .groupBy("host", "process", "feed", "log_date", F.get("fields", 3).alias("start_time"))
+    return (with_start_time(records.select("host", "process", "feed", "log_date", "raw"))
+            .where(F.col("start_time").isNotNull())
+            .groupBy("host", "process", "feed", "log_date", "start_time")
             .agg(F.count(F.lit(1)).alias("n_lines"), F.countDistinct("raw").alias("n_distinct")))
 
 
 def covered_slots(records: DataFrame) -> DataFrame:
     """Distinct feed-day-slots that a readable record's start time equals."""
-    return (readable(records)
-            .select("host", "process", "feed", "log_date", F.get("fields", 3).alias("slot"))
+    return (with_start_time(records.select("host", "process", "feed", "log_date", "raw"))
+            .select("host", "process", "feed", "log_date", F.col("start_time").alias("slot"))
             .where(F.col("slot").rlike(r"^\d\d:00:00$"))
             .distinct())
 
@@ -183,12 +195,17 @@ def feed_daily_volume(inventory: DataFrame, records: DataFrame, required=REQUIRE
              .select("path", parts["host"].alias("host"), parts["process"].alias("process"),
                      parts["feed"].alias("feed"), parts["log_date"].alias("log_date"), "length")
              .where(F.col("log_date").isNotNull()))
-    short = F.size("fields") < 4
-    stats = (records.groupBy("path")
-             .agg(F.count(F.lit(1)).alias("n_lines"), F.countDistinct("raw").alias("n_distinct"),
-                  F.count_if(short).alias("n_unreadable"),
-                  F.count_if(~short & (F.size(missing_fields(F.col("fields"), required)) > 0))
-                  .alias("n_missing_metadata")))
+    # Lines are first counted per file and text (the shuffle key includes the
+    # text, so a file holding most lines still spreads over many tasks); each
+    # distinct text is then classified once and the counts summed per file.
+    short = ~has_fields(F.col("raw"), 4)
+    incomplete = ~short & (F.size(missing_fields(split_csv_fields(F.col("raw")), required)) > 0)
+    distinct_lines = (records.groupBy("path", "raw").agg(F.count(F.lit(1)).alias("n"))
+                      .select("path", "n", short.alias("short"), incomplete.alias("incomplete")))
+    stats = (distinct_lines.groupBy("path")
+             .agg(F.sum("n").alias("n_lines"), F.count(F.lit(1)).alias("n_distinct"),
+                  F.sum(F.when(F.col("short"), F.col("n")).otherwise(0)).alias("n_unreadable"),
+                  F.sum(F.when(F.col("incomplete"), F.col("n")).otherwise(0)).alias("n_missing_metadata")))
     zero = F.lit(0).cast("long")
     return (files.join(stats, "path", "left")
             .select("host", "process", "feed", "log_date", "length",
@@ -213,15 +230,22 @@ def audit_hourly_coverage(records: DataFrame, inventory: DataFrame, providers: D
     classified = classify_providers(providers)
     day_lit = F.lit(day)
 
-    def finding(df: DataFrame, kind: str, **cols: Column) -> DataFrame:
+    def finding(df: DataFrame, kind: str | tuple[str, ...]) -> DataFrame:
+        """Findings of one kind, or of several when ``df`` has a ``kind`` column."""
         values = {"host": F.col("host"), "process": F.col("process"), "feed": F.col("feed"),
                   "path": F.col("path"), "slot": F.col("slot"), "raw": F.col("raw")}
         out = df
         for name in ("host", "process", "feed", "path", "slot", "raw"):
             if name not in out.columns:
                 out = out.withColumn(name, typed_null("string"))
-        out = out.withColumn("message", message_for(audit, kind, values))
-        return out.select(F.lit(audit).alias("audit"), F.lit(kind).alias("kind"), "host", "process", "feed",
+        if isinstance(kind, str):
+            out = out.withColumn("kind", F.lit(kind)).withColumn("message", message_for(audit, kind, values))
+        else:
+            message = typed_null("string")
+            for k in kind:
+                message = F.when(F.col("kind") == k, message_for(audit, k, values)).otherwise(message)
+            out = out.withColumn("message", message)
+        return out.select(F.lit(audit).alias("audit"), "kind", "host", "process", "feed",
                           day_lit.alias("log_date"), "slot", "path", "message")
 
     no_providers = finding(classified.groupBy().count().where(F.col("count") == 0).select(), "no_providers")
@@ -237,19 +261,24 @@ def audit_hourly_coverage(records: DataFrame, inventory: DataFrame, providers: D
     no_file = finding(expected.join(listed_dirs(inventory), "dir", "left_semi")
                       .join(listed_files(inventory), "file", "left_anti")
                       .select(*FEED_KEYS, F.col("file").alias("path")), "missing_file")
-    day_records = (records.where(F.col("log_date") == day_lit)
+    # The file name test is a cheap string check that skips other days'
+    # lines before their path is parsed.
+    day_records = (records.where(F.col("path").endswith(f"/{day:%Y%m%d}.txt") & (F.col("log_date") == day_lit))
                    .join(expected.select(*FEED_KEYS), FEED_KEYS, "left_semi"))
-    unreadable = finding(day_records.where(F.size("fields") < 4).select(*FEED_KEYS, "path", "raw"),
-                         "unreadable_record")
-    incomplete = finding(day_records.where((F.size("fields") >= 4) &
-                                           (F.size(missing_fields(F.col("fields"), required)) > 0))
-                         .select(*FEED_KEYS, "path", "raw"), "missing_metadata")
-    seen = (readable(day_records).select(*FEED_KEYS, F.get("fields", 3).alias("slot"))
+    # Unreadable and incomplete records come from one pass over the day's lines.
+    record_kind = (F.when(~has_fields(F.col("raw"), 4), F.lit("unreadable_record"))
+                   .when(F.size(missing_fields(F.col("fields"), required)) > 0, F.lit("missing_metadata")))
+    bad_records = finding(with_columns_once(day_records.select(*FEED_KEYS, "path", "raw", "fields"),
+                                            {"kind": record_kind})
+                          .select(*FEED_KEYS, "path", "raw", "kind")
+                          .where(F.col("kind").isNotNull()), ("unreadable_record", "missing_metadata"))
+    seen = (with_start_time(day_records.select(*FEED_KEYS, "raw"))
+            .select(*FEED_KEYS, F.col("start_time").alias("slot"))
             .where(F.col("slot").rlike(r"^\d\d:00:00$")).distinct())
     hours = finding(expected.select(*FEED_KEYS, F.col("file").alias("path"),
                                     F.explode(slot_sequence(lo, hi)).alias("slot"))
                     .join(seen, [*FEED_KEYS, "slot"], "left_anti"), "missing_hour")
     result = no_providers
-    for part in (invalid, no_dir, no_file, unreadable, incomplete, hours):
+    for part in (invalid, no_dir, no_file, bad_records, hours):
         result = result.unionByName(part)
     return result

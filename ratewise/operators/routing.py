@@ -1,8 +1,8 @@
 """Routing of usage lines to prod and non-prod by effective-dated region rules.
 
 The rules are a small configuration list: after a bounded collect they are
-inlined into the plan as an array, and each line is tested with one
-``exists`` over it, a single map stage with no shuffle of the lines.
+inlined into the plan as one ``OR`` of literal tests, so routing is a single
+whole-stage-codegen map stage with no shuffle of the lines.
 """
 
 from __future__ import annotations
@@ -14,6 +14,10 @@ from ratewise.functions.paths import DEFAULT_ROOT, area_parts, day_of_file_name,
 from ratewise.operators.common import bounded_rows
 
 PROD_TYPE = "prod"
+# Up to this many prod entries are unrolled into one codegen'd OR; a longer
+# list is tested with one ``exists`` over an array literal (same result,
+# evaluated without codegen, but the plan stays small).
+MAX_UNROLLED_RULES = 256
 
 
 def classify_regions(entries: DataFrame, log_date) -> DataFrame:
@@ -41,13 +45,17 @@ def route_records(lines: DataFrame, entries: DataFrame) -> DataFrame:
     """
     rules = prod_entries(entries)
     log_date = day_of_file_name(name_of(F.col("path")))
-    if rules:
+    if len(rules) <= MAX_UNROLLED_RULES:
+        hit = F.lit(False)
+        for r in rules:
+            hit = hit | F.coalesce((F.lit(r["go_live"]) <= F.col("log_date")) & F.col("raw").contains(r["name"]),
+                                   F.lit(False))
+    else:
         arr = F.array(*[F.struct(F.lit(r["name"]).alias("name"), F.lit(r["go_live"]).alias("go_live"))
                         for r in rules])
-        hit = F.exists(arr, lambda e: (e["go_live"] <= F.col("log_date")) & F.col("raw").contains(e["name"]))
-        route = F.when(F.coalesce(hit, F.lit(False)), "prod").otherwise("non_prod")
-    else:
-        route = F.lit("non_prod")
+        hit = F.coalesce(F.exists(arr, lambda e: (e["go_live"] <= F.col("log_date"))
+                                  & F.col("raw").contains(e["name"])), F.lit(False))
+    route = F.when(hit, "prod").otherwise("non_prod")
     return lines.select("path", "raw", log_date.alias("log_date")).withColumn("route", route)
 
 

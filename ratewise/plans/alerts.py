@@ -11,7 +11,7 @@ from ratewise.operators import alerts as A
 from ratewise.operators import deliveries as D
 from ratewise.plans import coverage, deliveries, joblogs
 from ratewise.session import warehouse_location
-from ratewise.sinks.stores import write_collected, write_findings, write_partitions
+from ratewise.sinks.stores import materialize, write_collected, write_findings, write_partitions
 from ratewise.sources.records import scan_recipient_groups as explode_members
 from ratewise.sources.tables import read_table
 
@@ -32,8 +32,12 @@ def finding_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def findings_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One bounded digest per audit, host and scope."""
-    return A.findings_digest(union_findings(spark, tables_dir))
+    """One bounded digest per audit, host and scope.
+
+    The digest reads the findings twice (counts and bodies), so they are
+    written once to the checkpoint folder and the audits run a single time.
+    """
+    return A.findings_digest(materialize(union_findings(spark, tables_dir), "findings"))
 
 
 def scan_recipient_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.operators.common import bounded_rows
+from ratewise.session import scratch_location
 
 ROUTES = ("prod", "non_prod")
 
@@ -55,3 +56,16 @@ def write_findings(findings: DataFrame, table_path: str, run_date) -> None:
     run date."""
     write_partitions(findings.withColumn("run_date", F.lit(run_date).cast("date")), table_path,
                      ["audit", "run_date"])
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once as Parquet to a new folder under the shared
+    checkpoint root and read back.
+
+    For a result that several branches of one plan read: its inputs are
+    scanned once, and the lineage is cut, so a lost executor re-reads the
+    written files instead of re-running the upstream jobs.
+    """
+    location = scratch_location(df.sparkSession, purpose)
+    df.write.parquet(location)
+    return df.sparkSession.read.parquet(location)

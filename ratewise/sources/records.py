@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from ratewise.functions.paths import DEFAULT_ROOT, area_parts
+from ratewise.functions.paths import DEFAULT_ROOT, area_parts, path_components
 from ratewise.functions.periods import parse_date_strict
 from ratewise.functions.text import split_csv_fields, strip_one_cr
+from ratewise.operators.common import with_columns_once
 
 REGION_RULES_FILE = StructType([
     StructField("regions", ArrayType(StructType([
@@ -52,12 +53,15 @@ def scan_usage_records(lines: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
     loses one trailing carriage return; ``fields`` are the CSV fields. Every
     line occurrence is kept.
     """
-    parts = area_parts(F.col("path"), "collector", root)
-    raw = strip_one_cr(F.col("raw"))
-    return (lines
-            .select(parts["host"].alias("host"), parts["process"].alias("process"),
-                    parts["feed"].alias("feed"), parts["log_date"].alias("log_date"),
-                    raw.alias("raw"), F.col("path"))
+    # The path is split once per line (behind a generator, so filters on
+    # host, process, feed or day read the split instead of repeating it).
+    # ``fields`` is an ordinary projection, pruned by queries that do not read
+    # it; those that only need the field count or the start time read ``raw``.
+    split = with_columns_once(lines.select("path", strip_one_cr(F.col("raw")).alias("raw")),
+                              {"_components": path_components(F.col("path"), root)})
+    parts = area_parts(F.col("path"), "collector", root, components=F.col("_components"))
+    return (split.select(parts["host"].alias("host"), parts["process"].alias("process"),
+                         parts["feed"].alias("feed"), parts["log_date"].alias("log_date"), "raw", "path")
             .withColumn("fields", split_csv_fields(F.col("raw"))))
 
 

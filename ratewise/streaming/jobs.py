@@ -96,8 +96,8 @@ def stream_collect_files(spark: SparkSession, pattern: str, store: str, checkpoi
 def feed_hours_seen(records: DataFrame) -> DataFrame:
     """Distinct feed-day-slots covered by readable records; on a stream, the
     deduplication keeps every seen feed-hour as state across batches."""
-    return (C.readable(records)
-            .select("host", "process", "feed", "log_date", F.get("fields", 3).alias("slot"))
+    return (C.with_start_time(records.select("host", "process", "feed", "log_date", "raw"))
+            .select("host", "process", "feed", "log_date", F.col("start_time").alias("slot"))
             .where(F.col("slot").rlike(r"^\d\d:00:00$"))
             .dropDuplicates(C.SLOT_KEYS))
 
