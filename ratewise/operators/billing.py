@@ -299,3 +299,39 @@ def accounts_without_detail(summary: DataFrame, detail: DataFrame, idents: DataF
                     F.when(F.col("_matched"), F.lit("no_identifiers")).otherwise(F.lit("no_detail"))
                     .alias("reason"),
                     "n_summary_rows", "money_value"))
+
+
+def account_period_change(summary: DataFrame) -> DataFrame:
+    """Units and money per billing period, account and rate code beside those
+    of the previous calendar month, for every period present in ``summary``.
+
+    A pair billed last month but not this month shows with this month's
+    values at zero; a pair new this month shows last month's at zero. Both
+    sides are aggregated before the join, so the join sees one row per
+    period, account and rate code, however many summary rows an account has.
+    """
+    month = (F.col("year") * 12 + F.col("period") - 1).alias("month")
+    totals = (summary.groupBy(month, "account_code", "rate_code")
+              .agg(F.sum("resource_units").cast("decimal(28,8)").alias("resource_units"),
+                   F.sum("money_value").cast("decimal(28,4)").alias("money_value"))
+              .withColumn("_current", F.lit(True)))
+    previous = totals.select((F.col("month") + 1).alias("month"), "account_code", "rate_code",
+                             F.col("resource_units").alias("previous_units"),
+                             F.col("money_value").alias("previous_money"), F.lit(True).alias("_previous"))
+    keys = ["month", "account_code", "rate_code"]
+    months = totals.select("month").distinct()
+    joined = totals.join(previous, keys, "full_outer").join(months, "month", "left_semi")
+
+    def side(flag: str, value: str, zero: str) -> Column:
+        return F.when(F.col(flag).isNull(), F.lit(0).cast(zero)).otherwise(F.col(value))
+
+    units = side("_current", "resource_units", "decimal(28,8)")
+    money = side("_current", "money_value", "decimal(28,4)")
+    prev_units = side("_previous", "previous_units", "decimal(28,8)")
+    prev_money = side("_previous", "previous_money", "decimal(28,4)")
+    return joined.select(
+        F.floor(F.col("month") / 12).cast("int").alias("year"), (F.col("month") % 12 + 1).cast("int").alias("period"),
+        "account_code", "rate_code", units.alias("resource_units"), money.alias("money_value"),
+        prev_units.alias("previous_units"), prev_money.alias("previous_money"),
+        (units - prev_units).cast("decimal(29,8)").alias("units_change"),
+        (money - prev_money).cast("decimal(29,4)").alias("money_change"))

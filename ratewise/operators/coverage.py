@@ -282,3 +282,25 @@ def audit_hourly_coverage(records: DataFrame, inventory: DataFrame, providers: D
     for part in (invalid, no_dir, no_file, bad_records, hours):
         result = result.unionByName(part)
     return result
+
+
+def feed_hour_profile(records: DataFrame) -> DataFrame:
+    """Per collector feed and hour of day (``HH:00:00``): on how many of the
+    feed's days with records that hour has a record, out of how many days,
+    and the share. A feed that always skips an hour shows a share of 0 there.
+
+    Days and covered hours are distinct sets built with map-side partial
+    aggregation; the 24 hours come from a literal sequence per feed, not from
+    a join with the data.
+    """
+    located = records.where(F.col("host").isNotNull() & F.col("process").isNotNull()
+                            & F.col("feed").isNotNull() & F.col("log_date").isNotNull())
+    observed = (located.select(*FEED_KEYS, "log_date").distinct()
+                .groupBy(*FEED_KEYS).agg(F.count(F.lit(1)).alias("days_observed")))
+    hits = (covered_slots(located).groupBy(*FEED_KEYS, "slot")
+            .agg(F.count(F.lit(1)).alias("days_with_records")))
+    grid = observed.select(*FEED_KEYS, "days_observed", F.explode(slot_sequence(0, 23)).alias("slot"))
+    with_hits = F.coalesce(F.col("days_with_records"), F.lit(0).cast("long"))
+    return (grid.join(hits, [*FEED_KEYS, "slot"], "left")
+            .select(*FEED_KEYS, "slot", with_hits.alias("days_with_records"), "days_observed",
+                    (with_hits / F.col("days_observed")).cast("double").alias("share")))

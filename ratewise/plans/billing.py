@@ -132,3 +132,9 @@ def detail_money_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Detail money per accounting month and REGION identifier value."""
     _, detail, idents, names = _tables(spark, tables_dir)
     return B.detail_money_by_region(detail, idents, names)
+
+
+def account_period_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units and money per period, account and rate code against the previous
+    calendar month, to flag month-over-month swings before extracting."""
+    return B.account_period_change(B.normalize_summary(read_table(spark, tables_dir, "usage_summary")))

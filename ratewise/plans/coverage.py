@@ -80,3 +80,9 @@ def audit_hourly_coverage(spark: SparkSession, tables_dir: str, as_of=HOURLY_AS_
     day = log_date or as_utc_timestamp(as_of).date()
     return C.audit_hourly_coverage(_records(spark, tables_dir), read_table(spark, tables_dir, "file_inventory"),
                                    _providers(spark, tables_dir), day, as_of, mode)
+
+
+def feed_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each collector feed's days on which each hour has a record,
+    over all usage lines; tells hours a feed always skips from one-off gaps."""
+    return C.feed_hour_profile(_records(spark, tables_dir))
