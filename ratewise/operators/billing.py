@@ -183,13 +183,15 @@ def resolve_identifiers(idents: DataFrame, names: DataFrame) -> DataFrame:
                     F.rtrim("ident_value").alias("ident_value")))
 
 
-def pack_identifiers(resolved: DataFrame, exclude: tuple[str, ...] = ("ACCOUNT_CODE",)) -> DataFrame:
-    """Per load and detail line: count and packed text ``name,"value"`` of the
-    identifiers not named in ``exclude`` (exact names), in order of number
-    then value. Null values are counted but left out of the text."""
+def pack_identifiers(resolved: DataFrame, exclude: tuple[str, ...] = ("ACCOUNT_CODE",),
+                     by: list[str] | None = None) -> DataFrame:
+    """Per load and detail line (or the columns ``by``): count and packed text
+    ``name,"value"`` of the identifiers not named in ``exclude`` (exact
+    names), in order of number then value. Null values are counted but left
+    out of the text."""
     kept = resolved.where(~F.col("ident_name").isin(list(exclude))) if exclude else resolved
     entry = F.concat(F.col("ident_name"), F.lit(","), quoted(F.col("ident_value")))
-    return (kept.groupBy("load_id", *LINE_KEYS)
+    return (kept.groupBy(*(by or ["load_id", *LINE_KEYS]))
             .agg(F.count(F.lit(1)).alias("num_identifiers"),
                  _ordered_join(entry, F.col("ident_number"), F.col("ident_value")).alias("identifiers")))
 
@@ -252,11 +254,13 @@ def extract_core(summary: DataFrame, detail: DataFrame, idents: DataFrame, names
     highest matched line; ``account_code`` is not yet quoted.
     """
     totals = pack_rates(rate_totals(summary)).join(usage_span(summary), ACCOUNT_KEYS, "inner")
+    # The last lines meet the identifiers in one join and are packed per
+    # account, line and load, so the detail table is read once; the join's
+    # partitioning on the line keys already clusters the packing groups.
     last = last_detail_line(summary, detail)
-    wanted = idents.join(last.select(*LINE_KEYS).distinct(), LINE_KEYS, "left_semi")
-    groups = pack_identifiers(resolve_identifiers(wanted, names))
-    return (last.join(groups, LINE_KEYS, "inner")
-            .join(totals, ACCOUNT_KEYS, "inner")
+    matched = last.join(resolve_identifiers(idents, names), LINE_KEYS, "inner")
+    groups = pack_identifiers(matched, by=[*ACCOUNT_KEYS, *LINE_KEYS, "load_id"])
+    return (groups.join(totals, ACCOUNT_KEYS, "inner")
             .select("year", "period", "account_code",
                     F.to_date("usage_start").alias("usage_start_date"),
                     F.to_date("usage_end").alias("usage_end_date"),
@@ -287,16 +291,16 @@ def accounts_without_detail(summary: DataFrame, detail: DataFrame, idents: DataF
     accounts = (summary.groupBy(*ACCOUNT_KEYS)
                 .agg(F.count(F.lit(1)).alias("n_summary_rows"),
                      F.sum("money_value").cast("decimal(28,4)").alias("money_value")))
-    last = last_detail_line(summary, detail)
-    named = (resolve_identifiers(idents.join(last.select(*LINE_KEYS).distinct(), LINE_KEYS, "left_semi"), names)
-             .where(F.col("ident_name") != "ACCOUNT_CODE")
-             .select(*LINE_KEYS).distinct())
-    matched = last.select(*ACCOUNT_KEYS).distinct().withColumn("_matched", F.lit(True))
-    kept = last.join(named, LINE_KEYS, "left_semi").select(*ACCOUNT_KEYS).distinct()
-    return (accounts.join(kept, ACCOUNT_KEYS, "left_anti")
-            .join(matched, ACCOUNT_KEYS, "left")
+    # One pass over the last lines: each meets its kept identifiers (a few per
+    # line) and the account learns whether any line kept one.
+    kept_idents = (resolve_identifiers(idents, names).where(F.col("ident_name") != "ACCOUNT_CODE")
+                   .select(*LINE_KEYS, F.lit(True).alias("_named")))
+    status = (last_detail_line(summary, detail).join(kept_idents, LINE_KEYS, "left")
+              .groupBy(*ACCOUNT_KEYS).agg(F.max(F.coalesce("_named", F.lit(False))).alias("_kept")))
+    return (accounts.join(status, ACCOUNT_KEYS, "left")
+            .where(~F.coalesce(F.col("_kept"), F.lit(False)))
             .select(*ACCOUNT_KEYS,
-                    F.when(F.col("_matched"), F.lit("no_identifiers")).otherwise(F.lit("no_detail"))
+                    F.when(F.col("_kept").isNull(), F.lit("no_detail")).otherwise(F.lit("no_identifiers"))
                     .alias("reason"),
                     "n_summary_rows", "money_value"))
 
