@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -70,6 +72,17 @@ def csv_field(line: Column, index: int) -> Column:
     return unquote_field(csv_field_text(line, index))
 
 
+def has_field(line: Column, value: str) -> Column:
+    """Whether one of the line's CSV fields, unquoted, equals ``value`` (text
+    without double quotes). Steps from field to field with the splitter's own
+    choices and stops at the first match, without splitting the line."""
+    if '"' in value:
+        raise ValueError("has_field compares with text that holds no double quote")
+    name = re.escape(value)
+    pattern = "^(?:" + _FIELD_UNIT + ')*?(?:' + name + '|"' + name + '"),'
+    return (line != "") & F.concat(line, F.lit(",")).rlike(pattern)
+
+
 def decimal_text(col: Column, scale: int) -> Column:
     """Plain decimal text with ``scale`` digits, rounded half up, leading zero kept."""
     return col.cast(f"decimal(38,{scale})").cast("string")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ratewise.functions.messages import message_for
 from ratewise.functions.paths import DEFAULT_ROOT, day_file, feed_dir, feed_dir_parts
 from ratewise.functions.periods import as_date, as_utc_timestamp, day_sequence, slot_sequence
-from ratewise.functions.text import csv_field_text, has_fields, split_csv_fields, unquote_field
+from ratewise.functions.text import csv_field_text, has_field, has_fields, unquote_field
 from ratewise.operators.common import bounded_rows, hosts, literal_structs, typed_null, with_columns_once
 
 REQUIRED_FIELDS = ("ActionInProgress", "NetworkZone", "TemplateName")
@@ -65,10 +65,18 @@ def missing_fields(fields: Column, required=REQUIRED_FIELDS) -> Column:
     return F.array_compact(F.array(*[F.when(~F.array_contains(fields, F.lit(n)), F.lit(n)) for n in required]))
 
 
+def missing_names(line: Column, required=REQUIRED_FIELDS) -> Column:
+    """``missing_fields`` of the line's fields, read from the line itself: one
+    anchored match per required name instead of a full split."""
+    if not required:
+        return F.array().cast("array<string>")
+    return F.array_compact(F.array(*[F.when(~has_field(line, n), F.lit(n)) for n in required]))
+
+
 def records_missing_metadata(records: DataFrame, required=REQUIRED_FIELDS) -> DataFrame:
     """Readable records lacking any required metadata name, with the names."""
-    missing = with_columns_once(readable(records).select("host", "process", "feed", "log_date", "raw", "fields"),
-                                {"missing": missing_fields(F.col("fields"), required)})
+    missing = with_columns_once(readable(records).select("host", "process", "feed", "log_date", "raw"),
+                                {"missing": missing_names(F.col("raw"), required)})
     return (missing.select("host", "process", "feed", "log_date", "raw", "missing")
             .where(F.size("missing") > 0))
 
@@ -199,7 +207,7 @@ def feed_daily_volume(inventory: DataFrame, records: DataFrame, required=REQUIRE
     # text, so a file holding most lines still spreads over many tasks); each
     # distinct text is then classified once and the counts summed per file.
     short = ~has_fields(F.col("raw"), 4)
-    incomplete = ~short & (F.size(missing_fields(split_csv_fields(F.col("raw")), required)) > 0)
+    incomplete = ~short & (F.size(missing_names(F.col("raw"), required)) > 0)
     distinct_lines = (records.groupBy("path", "raw").agg(F.count(F.lit(1)).alias("n"))
                       .select("path", "n", short.alias("short"), incomplete.alias("incomplete")))
     stats = (distinct_lines.groupBy("path")
@@ -267,8 +275,8 @@ def audit_hourly_coverage(records: DataFrame, inventory: DataFrame, providers: D
                    .join(expected.select(*FEED_KEYS), FEED_KEYS, "left_semi"))
     # Unreadable and incomplete records come from one pass over the day's lines.
     record_kind = (F.when(~has_fields(F.col("raw"), 4), F.lit("unreadable_record"))
-                   .when(F.size(missing_fields(F.col("fields"), required)) > 0, F.lit("missing_metadata")))
-    bad_records = finding(with_columns_once(day_records.select(*FEED_KEYS, "path", "raw", "fields"),
+                   .when(F.size(missing_names(F.col("raw"), required)) > 0, F.lit("missing_metadata")))
+    bad_records = finding(with_columns_once(day_records.select(*FEED_KEYS, "path", "raw"),
                                             {"kind": record_kind})
                           .select(*FEED_KEYS, "path", "raw", "kind")
                           .where(F.col("kind").isNotNull()), ("unreadable_record", "missing_metadata"))
