@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ratewise.functions.periods import as_utc_timestamp
+from ratewise.functions.periods import as_date, as_utc_timestamp
 from ratewise.operators import coverage as C
 from ratewise.sources.records import scan_providers as parse_providers
 from ratewise.sources.records import scan_usage_records as parse_usage_lines
+from ratewise.sinks.stores import materialize
 from ratewise.sources.tables import read_table
 
 HOURLY_AS_OF = "2024-01-31T14:30:00Z"
@@ -76,9 +78,16 @@ def unregistered_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def audit_hourly_coverage(spark: SparkSession, tables_dir: str, as_of=HOURLY_AS_OF, log_date=None,
                           mode: str = "up_to_now") -> DataFrame:
-    """Hourly coverage findings of one day (default: as_of's date)."""
-    day = log_date or as_utc_timestamp(as_of).date()
-    return C.audit_hourly_coverage(_records(spark, tables_dir), read_table(spark, tables_dir, "file_inventory"),
+    """Hourly coverage findings of one day (default: as_of's date).
+
+    The audit reads the day's lines twice (record checks and covered hours),
+    so they are taken from the full table once, by file name, and written to
+    the checkpoint folder; the whole table is scanned a single time.
+    """
+    day = as_date(log_date) if log_date is not None else as_utc_timestamp(as_of).date()
+    lines = read_table(spark, tables_dir, "usage_lines")
+    day_lines = materialize(lines.where(F.col("path").endswith(f"/{day:%Y%m%d}.txt")), "hourly-audit-lines")
+    return C.audit_hourly_coverage(parse_usage_lines(day_lines), read_table(spark, tables_dir, "file_inventory"),
                                    _providers(spark, tables_dir), day, as_of, mode)
 
 
