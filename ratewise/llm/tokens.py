@@ -10,8 +10,9 @@ from functools import lru_cache
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-# Known pieces per Python worker: about 130 MB when full.
-REMEMBERED = 600_000
+# Known pieces per Python worker: about 200 MB when full.
+REMEMBERED = 1_000_000
+_MARKS = frozenset(",.;:!?")
 
 
 class _Irregular(Exception):
@@ -19,15 +20,22 @@ class _Irregular(Exception):
 
 
 class _Pieces(dict):
-    """Ids of pieces that follow a blank; unknown ones are encoded when asked for."""
+    """Ids of pieces that follow a blank; unknown ones are encoded when asked for.
+
+    A word with one mark behind it is not kept, but put together from both. This
+    holds for Latin letters, which no normalisation turns into anything else.
+    """
 
     def __init__(self, encode):
         super().__init__()
         self.encode = encode
+        self.marks = {mark: encode(mark) for mark in _MARKS}
 
     def __missing__(self, piece: str) -> bytes:
         if not piece or piece[0].isspace():
             raise _Irregular
+        if piece[-1] in _MARKS and piece[-2:-1].isalpha() and piece[-2] < "\u0130":
+            return self[piece[:-1]] + self.marks[piece[-1]]
         ids = self.encode(" " + piece)
         if len(self) < REMEMBERED:
             self[piece] = ids
@@ -37,9 +45,10 @@ class _Pieces(dict):
 class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids, without special tokens.
 
-    For tokenizers that split at white space, as both byte-level and word-level
-    BPE do, no token crosses the boundary before a single blank. Pieces between
-    blanks are therefore encoded once and remembered, up to a fixed number.
+    For tokenizers that split at white space and between letters and marks, as
+    both byte-level and word-level BPE do, no token crosses these boundaries.
+    Pieces between blanks are therefore encoded once and remembered, up to a
+    fixed number.
     Texts with other white space after a blank go to the tokenizer whole.
     """
 
