@@ -10,6 +10,7 @@ sentences that explain them.
 from __future__ import annotations
 
 import math
+from array import array
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -87,14 +88,15 @@ def noisy_or(logits: np.ndarray) -> float:
     return float(-np.expm1(-np.logaddexp(0, logits).sum())) if len(logits) else 0.0
 
 
-def telling_features(documents: list[set[bytes]], toxic: np.ndarray) -> list[bytes]:
+def telling_features(texts: list[bytes], toxic: np.ndarray) -> list[bytes]:
     """Features that toxic documents have more often than chance explains.
 
     By the Chernoff bound on a binomial tail, less than one of all features is
     expected to pass without being related to the label.
     """
     seen, guilty = Counter(), Counter()
-    for features, label in zip(documents, toxic):
+    for text, label in zip(texts, toxic):
+        features = {f for word in set(text.translate(_SENTENCES).split()) for f in word_features(word)}
         seen.update(features)
         if label:
             guilty.update(features)
@@ -109,26 +111,24 @@ def telling_features(documents: list[set[bytes]], toxic: np.ndarray) -> list[byt
 
 
 def fit(texts: list[bytes], toxic: list[int]) -> ToxicityModel:
-    """Fit feature weights to document labels by gradient steps on the noisy-or likelihood."""
+    """Fit feature weights to document labels by gradient steps on the noisy-or likelihood.
+
+    Texts are split again in each of two passes, so that memory holds one
+    document's words at a time.
+    """
     label = np.array(toxic, dtype=float)
     if not label.any():
         return ToxicityModel({}, -10.0)
-    known: dict[bytes, list[bytes]] = {}
-    documents = [[set(words) for words in sentence_words(t) if words] for t in texts]
-    for word in {w for sentences in documents for words in sentences for w in words}:
-        known[word] = word_features(word)
-    vocabulary = telling_features([{f for words in sentences for w in words for f in known[w]}
-                                   for sentences in documents], label)
+    vocabulary = telling_features(texts, label)
     number = {f: i for i, f in enumerate(vocabulary)}
-    known = {w: found for w, features in known.items() if (found := [number[f] for f in features if f in number])}
-    feature, of_sentence, of_document = [], [], []
+    feature, of_sentence, of_document = array("q"), array("q"), array("q")
     plain = np.zeros(len(label))  # sentences without a telling feature share one probability
-    for d, sentences in enumerate(documents):
-        for words in sentences:
-            found = [f for word in words for f in known.get(word, ())]
+    for d, text in enumerate(texts):
+        for words in filter(None, sentence_words(text)):
+            found = [number[f] for word in set(words) for f in word_features(word) if f in number]
             if found:
-                feature += found
-                of_sentence += [len(of_document)] * len(found)
+                feature.extend(found)
+                of_sentence.extend([len(of_document)] * len(found))
                 of_document.append(d)
             else:
                 plain[d] += 1
@@ -157,8 +157,12 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
               .select(F.col(doc_id).alias("doc_id"), F.col(label).alias("label"))
               .dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS))
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.substring(F.coalesce(text, F.lit("")), 1, SAMPLE_CHARS).alias("text"))
-    sample = texts.join(F.broadcast(chosen), "doc_id").select("text", "label").dropDuplicates(["text"]).toPandas()
-    return fit([t.encode() for t in sample["text"]], sample["label"].tolist())
+    sample = texts.join(F.broadcast(chosen), "doc_id").select("text", "label").dropDuplicates(["text"])
+    texts, toxic = [], []
+    for row in sample.toLocalIterator():
+        texts.append(row["text"].encode())
+        toxic.append(row["label"])
+    return fit(texts, toxic)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
