@@ -16,7 +16,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.llm.texts import alphanumeric_words, slices, with_text_columns
@@ -205,10 +205,11 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, text: str = "text
     return found if found is not None else with_text_columns(docs, text, columns, no_hits)
 
 
-def _merged(ranges):
+def _merged(ranges: Column) -> Column:
     """Sorted and merged word ranges, from a flat array of starts and ends."""
-    pairs = F.array_sort(F.transform(F.sequence(F.lit(0), F.size(ranges) / 2 - 1),
-                                     lambda i: F.struct(F.get(ranges, i * 2).alias("a"), F.get(ranges, i * 2 + 1).alias("b"))))
+    places = F.sequence(F.lit(0), (F.size(ranges) / 2 - 1).cast("int"))
+    pairs = F.array_sort(F.transform(places, lambda i: F.struct(F.get(ranges, i * 2).alias("a"),
+                                                                F.get(ranges, i * 2 + 1).alias("b"))))
     empty = F.array().cast("array<bigint>")
 
     def add(done, pair):
