@@ -78,8 +78,9 @@ def has_field(line: Column, value: str) -> Column:
     choices and stops at the first match, without splitting the line."""
     if '"' in value:
         raise ValueError("has_field compares with text that holds no double quote")
-    name = re.escape(value)
-    pattern = "^(?:" + _FIELD_UNIT + ')*?(?:' + name + '|"' + name + '"),'
+    name = '(?:' + re.escape(value) + '|"' + re.escape(value) + '"),'
+    # Possessive, so that the matcher keeps no state per field of a long line.
+    pattern = "^(?:(?!" + name + ")" + _FIELD_UNIT + ")*+" + name
     return (line != "") & F.concat(line, F.lit(",")).rlike(pattern)
 
 

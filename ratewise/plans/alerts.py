@@ -11,7 +11,7 @@ from ratewise.operators import alerts as A
 from ratewise.operators import deliveries as D
 from ratewise.plans import coverage, deliveries, joblogs
 from ratewise.session import warehouse_location
-from ratewise.sinks.stores import materialize, write_collected, write_findings, write_partitions
+from ratewise.sinks.stores import replace_run, write_collected
 from ratewise.sources.records import scan_recipient_groups as explode_members
 from ratewise.sources.tables import read_table
 
@@ -32,12 +32,8 @@ def finding_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def findings_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One bounded digest per audit, host and scope.
-
-    The digest reads the findings twice (counts and bodies), so they are
-    written once to the checkpoint folder and the audits run a single time.
-    """
-    return A.findings_digest(materialize(union_findings(spark, tables_dir), "findings"))
+    """One digest per audit, host and scope."""
+    return A.findings_digest(union_findings(spark, tables_dir))
 
 
 def scan_recipient_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,8 +61,8 @@ def daily_audit_run(spark: SparkSession, tables_dir: str, run_date=None, hourly_
                     store: str | None = None) -> DataFrame:
     """Run the three audits, store findings and alerts, collect deliveries.
 
-    Findings go to ``findings_table`` partitioned by audit and run date (a
-    rerun of the date replaces them); alerts are computed from the stored
+    Findings go to ``findings_table`` partitioned by run date and audit (a
+    rerun of the date replaces them, also by nothing); alerts are computed from the stored
     findings, so the audits run once, and replace the run date's outbox rows.
     Returns findings and hosts per audit and kind. Tables default to the
     session's warehouse folder.
@@ -77,13 +73,11 @@ def daily_audit_run(spark: SparkSession, tables_dir: str, run_date=None, hourly_
     store = store or warehouse_location(spark, "collected")
 
     findings = union_findings(spark, tables_dir, hourly_as_of, delivery_as_of, job_log_as_of)
-    write_findings(findings, findings_table, run_day)
-    stored = (spark.read.parquet(findings_table)
-              .where(F.col("run_date") == F.lit(run_day).cast("date")).drop("run_date"))
+    stored = replace_run(findings, findings_table, run_day, ("audit",))
 
     alerts = A.alert_outbox(A.findings_digest(stored),
                             A.resolve_recipients(read_table(spark, tables_dir, "recipient_groups")))
-    write_partitions(alerts.withColumn("run_date", F.lit(run_day).cast("date")), outbox_table, ["run_date"])
+    replace_run(alerts, outbox_table, run_day)
 
     inventory = read_table(spark, tables_dir, "file_inventory")
     write_collected(D.delivery_manifest(inventory, *check_days(delivery_as_of, "CURMON")), store)

@@ -86,7 +86,7 @@ def audit_hourly_coverage(spark: SparkSession, tables_dir: str, as_of=HOURLY_AS_
     """
     day = as_date(log_date) if log_date is not None else as_utc_timestamp(as_of).date()
     lines = read_table(spark, tables_dir, "usage_lines")
-    day_lines = materialize(lines.where(F.col("path").endswith(f"/{day:%Y%m%d}.txt")), "hourly-audit-lines")
+    day_lines = materialize(lines.where(F.col("path").endswith(f"/{day:%Y%m%d}.txt")))
     return C.audit_hourly_coverage(parse_usage_lines(day_lines), read_table(spark, tables_dir, "file_inventory"),
                                    _providers(spark, tables_dir), day, as_of, mode)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -18,6 +19,9 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Amounts are printed as plain decimals, and checkpoints go when unused.
+    "spark.sql.ansi.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -37,15 +41,18 @@ def build_session(app_name: str = "ratewise", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
-    Uses ``spark.checkpoint.dir`` (or a directory set on the context). Only when
-    neither is set, as in a local test session, a fresh temporary folder is
-    created and registered, so that ``DataFrame.checkpoint`` works.
+    Uses ``spark.checkpoint.dir`` (or a directory set on the context). When
+    neither is set, a local session gets a fresh temporary folder, so that
+    ``DataFrame.checkpoint`` works. On a cluster this is an error, because
+    executors do not see each other's folders.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and not re.match(r"local($|\[)", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     root = configured or tempfile.mkdtemp(prefix="ratewise-checkpoint-")
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir()

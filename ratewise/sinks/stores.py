@@ -7,11 +7,13 @@ same store.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.operators.common import bounded_rows
-from ratewise.session import scratch_location
+from ratewise.session import checkpoint_root
 
 ROUTES = ("prod", "non_prod")
 
@@ -51,21 +53,23 @@ def write_collected(manifest: DataFrame, store: str, content: DataFrame | None =
     write_partitions(data, store, ["process", "feed", "log_date"])
 
 
-def write_findings(findings: DataFrame, table_path: str, run_date) -> None:
-    """Append-or-replace the findings of one run date, partitioned by audit and
-    run date."""
-    write_partitions(findings.withColumn("run_date", F.lit(run_date).cast("date")), table_path,
-                     ["audit", "run_date"])
+def replace_run(df: DataFrame, table_path: str, run_date: date, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``df`` as the table's rows of one run date and read them back.
+
+    Everything stored for that date before is replaced, also when ``df`` has
+    fewer partitions or no rows at all.
+    """
+    part = f"{table_path.rstrip('/')}/run_date={run_date:%Y-%m-%d}"
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(part)
+    return df.sparkSession.read.schema(df.schema).parquet(part)
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written once as Parquet to a new folder under the shared
-    checkpoint root and read back.
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept under the shared checkpoint folder.
 
-    For a result that several branches of one plan read: its inputs are
-    scanned once, and the lineage is cut, so a lost executor re-reads the
-    written files instead of re-running the upstream jobs.
+    For a result that several branches of one plan read: its inputs are scanned
+    once, and a lost executor re-reads the written files. Spark removes the
+    files when nothing refers to the result any more.
     """
-    location = scratch_location(df.sparkSession, purpose)
-    df.write.parquet(location)
-    return df.sparkSession.read.parquet(location)
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()

@@ -68,17 +68,19 @@ def scan_usage_records(lines: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
 def scan_providers(registry: DataFrame) -> DataFrame:
     """``line_no, provider_name, parsed`` of registry lines (JSON Lines).
 
-    ``provider_name`` is the key's value as stored; ``parsed`` is false for a
-    line that is not valid JSON.
+    ``provider_name`` is the key's string value as stored, and null where there
+    is none; ``parsed`` is false for a line that is not valid JSON.
     """
-    schema = "provider_name string, _corrupt_record string"
-    parsed = F.from_json(F.col("raw"), schema, {"mode": "PERMISSIVE",
-                                                "columnNameOfCorruptRecord": "_corrupt_record"})
+    # As the only element of an array, text behind the value is an error too.
+    whole = F.try_parse_json(F.concat(F.lit("["), F.col("raw"), F.lit("]")))
+    name = F.try_variant_get("value", "$.provider_name", "variant")
     return (registry
-            .select("line_no", parsed.alias("j"))
+            .select("line_no", F.try_variant_get(whole, "$[0]", "variant").alias("value"),
+                    F.try_variant_get(whole, "$[1]", "variant").isNull().alias("single"))
             .select("line_no",
-                    F.col("j.provider_name").alias("provider_name"),
-                    (F.col("j").isNotNull() & F.col("j._corrupt_record").isNull()).alias("parsed")))
+                    F.when(F.col("single") & (F.schema_of_variant(name) == "STRING"),
+                           F.try_variant_get("value", "$.provider_name", "string")).alias("provider_name"),
+                    (F.col("value").isNotNull() & F.col("single")).alias("parsed")))
 
 
 def read_provider_registry(spark: SparkSession, path: str) -> DataFrame:

@@ -57,7 +57,7 @@ def stream_route_records(spark: SparkSession, tables_dir: str, output: str | Non
     entries = scan_region_rules(read_table(spark, tables_dir, "region_rules"))
     routed = route_stream(_source(spark, tables_dir, "usage_lines", files_per_batch), entries)
     run_to_end(routed, output, checkpoint, ["log_date", "route"], "route_records")
-    return (spark.read.parquet(output)
+    return (spark.read.schema(routed.schema).parquet(output)
             .select("path", "raw", F.col("log_date").cast("date").alias("log_date"), "route"))
 
 
@@ -69,9 +69,9 @@ def stream_collect_deliveries(spark: SparkSession, tables_dir: str, store: str |
     store = store or scratch_location(spark, "collected")
     checkpoint = checkpoint or scratch_location(spark, "collected-checkpoint")
     entries = _source(spark, tables_dir, "file_inventory", files_per_batch)
-    run_to_end(arrivals_manifest(entries, target_root), store, checkpoint, ["process", "feed", "log_date"],
-               "collect_deliveries")
-    return (spark.read.parquet(store)
+    manifest = arrivals_manifest(entries, target_root)
+    run_to_end(manifest, store, checkpoint, ["process", "feed", "log_date"], "collect_deliveries")
+    return (spark.read.schema(manifest.schema).parquet(store)
             .select("host", "process", "feed", F.col("log_date").cast("date").alias("log_date"), "source_path",
                     "target_path", "length", "modified_at"))
 
@@ -110,8 +110,9 @@ def stream_hourly_coverage(spark: SparkSession, tables_dir: str, as_of=HOURLY_AS
     presence = presence or scratch_location(spark, "feed-hours")
     checkpoint = checkpoint or scratch_location(spark, "feed-hours-checkpoint")
     records = scan_usage_records(_source(spark, tables_dir, "usage_lines", files_per_batch))
-    run_to_end(feed_hours_seen(records), presence, checkpoint, None, "feed_hours")
-    seen = spark.read.parquet(presence)
+    hours = feed_hours_seen(records)
+    run_to_end(hours, presence, checkpoint, None, "feed_hours")
+    seen = spark.read.schema(hours.schema).parquet(presence)
     ts = as_utc_timestamp(as_of)
     last = ts.date()
     first = as_date(first_day) if first_day is not None else last.replace(day=1)

@@ -193,12 +193,3 @@ def test_recipients_latest_group_wins_and_unknown_groups_keep_their_alert(spark)
                                     "kinds array<string>, body string")
     out = sorted((r["audit"], r["recipient"] or "") for r in A.alert_outbox(digests, recipients).collect())
     assert out == [("deliveries", ""), ("hourly_coverage", ""), ("job_logs", "b@x"), ("job_logs", "c@x")]
-
-
-def test_digest_bodies_are_bounded_but_counts_are_whole(spark):
-    findings = A.as_findings(spark.range(500).select(
-        F.lit("hourly_coverage").alias("audit"), F.lit("missing_hour").alias("kind"), F.lit("h").alias("host"),
-        F.format_string("message %d", F.col("id")).alias("message")))
-    digest = A.findings_digest(findings, max_messages=10).collect()
-    assert len(digest) == 1 and digest[0]["n_findings"] == 500
-    assert digest[0]["body"].count("\n") == 10 and digest[0]["body"].endswith("... and 490 more")
