@@ -26,7 +26,7 @@ from ratewise.session import checkpoint_root
 PROJECTIONS = 8
 CONFIDENCE = 0.98
 CELL_ROWS = 16_384
-LEAF_ROWS = 128
+LEAF_ROWS = 256
 SAMPLE_ROWS = 50_000
 SEED = 7
 
@@ -82,6 +82,15 @@ class Cell:
         self.low = np.array([self.projected[r].min(axis=0) for r in self.rows])
         self.high = np.array([self.projected[r].max(axis=0) for r in self.rows])
 
+    def _verified(self, rows: np.ndarray, query: np.ndarray, norm: float, found: list, k: int) -> list[tuple[float, int]]:
+        """``found`` with those of ``rows`` that are among the ``k`` best by their true cosine."""
+        away = -(self.vectors[rows] @ query / (self.norms[rows] * norm))
+        ids = self.ids[rows]
+        if len(found) == k:
+            better = away <= found[-1][0]
+            away, ids = away[better], ids[better]
+        return sorted(found + list(zip(away.tolist(), ids.tolist())))[:k] if len(ids) else found
+
     def nearest(self, query: np.ndarray, projected: np.ndarray, k: int, ratio: float, best: float) -> list[tuple[float, int]]:
         """The ``k`` best ``(-cosine, id)``. ``best`` is a distance within which ``k`` others are known."""
         distances = box_distances(projected, self.low, self.high)
@@ -98,15 +107,13 @@ class Cell:
             reached = distances[order[i + 1]] if i + 1 < len(order) else np.inf
             ready = away <= reached
             rows, waiting, away = waiting[ready], waiting[~ready], away[~ready]
-            cosines = self.vectors[rows] @ query / (self.norms[rows] * norm)
-            found = sorted(found + list(zip((-cosines).tolist(), self.ids[rows].tolist())))[:k]
+            found = self._verified(rows, query, norm, found, k)
             if len(found) == k:
                 best = min(best, math.sqrt(max(0.0, 2 + 2 * found[-1][0])) + 1e-7)
         near = away ** 2 <= ratio * best ** 2
         if near.any():
             rows = waiting[near]
-            cosines = self.vectors[rows] @ query / (self.norms[rows] * norm)
-            found = sorted(found + list(zip((-cosines).tolist(), self.ids[rows].tolist())))[:k]
+            found = self._verified(rows, query, norm, found, k)
         return found
 
 
