@@ -235,8 +235,8 @@ def fit(texts: list[str]) -> np.ndarray:
 
 
 def train(docs: DataFrame, text: str = "text") -> np.ndarray:
-    """Weights from at most ``SAMPLE_DOCUMENTS`` texts with a digit or an @, chosen by a hash."""
-    sample = (docs.select(F.substring(text, 1, SAMPLE_CHARS).alias("text")).where(F.col("text").rlike("[0-9]{2}|@"))
+    """Weights from at most ``SAMPLE_DOCUMENTS`` texts of up to ``SAMPLE_CHARS`` characters with a digit or an @, chosen by a hash."""
+    sample = (docs.select(F.col(text).alias("text")).where((F.length("text") <= SAMPLE_CHARS) & F.col("text").rlike("[0-9]{2}|@"))
               .withColumn("order", F.xxhash64("text")).orderBy("order").limit(SAMPLE_DOCUMENTS))
     return fit([row["text"] for row in sample.select("text").distinct().toLocalIterator()])
 

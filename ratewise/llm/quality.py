@@ -49,7 +49,7 @@ def text_statistics(text: bytes) -> list[float]:
             np.log((len(counts) + 20) / (n + 20)) / np.log(n + 20),
             np.log((max(counts.values(), default=0) + 2) / (n + 20)),
             np.log((len(lines) - len(set(lines)) + 0.5) / (len(lines) + 5)),
-            np.log((len(zlib.compress(text[:1 << 16], 1)) + 100) / (min(size, 1 << 16) + 200))]
+            np.log((len(zlib.compress(text, 1)) + 100) / (size + 200))]
 
 
 def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:

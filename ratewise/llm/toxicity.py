@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from ratewise.llm.texts import with_text_columns
 
-# The model learns from at most so many labelled documents, and from so many
-# characters of each.
+# The model learns from at most so many labelled documents, and only from whole
+# texts of at most so many characters: a label says nothing about a part of a text.
 SAMPLE_DOCUMENTS = 8_000
-SAMPLE_CHARS = 20_000
+SAMPLE_CHARS = 50_000
 STEPS = 1_000
 RIDGE = 1e-5
 REMEMBERED_WORDS = 500_000
@@ -152,11 +152,15 @@ def fit(texts: list[bytes], toxic: list[int]) -> ToxicityModel:
 
 def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
           label: str = "toxic") -> ToxicityModel:
-    """A model from at most ``SAMPLE_DOCUMENTS`` labelled documents, chosen by a hash of their id."""
+    """A model from at most ``SAMPLE_DOCUMENTS`` labelled documents, chosen by a hash of their id.
+
+    Of these, texts above ``SAMPLE_CHARS`` characters are left out of learning; all texts can be scored.
+    """
     chosen = (labels.where(F.col(label).isNotNull() & F.col(doc_id).isNotNull())
               .select(F.col(doc_id).alias("doc_id"), F.col(label).alias("label"))
               .dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS))
-    texts = docs.select(F.col(doc_id).alias("doc_id"), F.substring(F.coalesce(text, F.lit("")), 1, SAMPLE_CHARS).alias("text"))
+    texts = (docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
+             .where(F.length("text") <= SAMPLE_CHARS))
     sample = texts.join(F.broadcast(chosen), "doc_id").select("text", "label").dropDuplicates(["text"])
     texts, toxic = [], []
     for row in sample.toLocalIterator():
