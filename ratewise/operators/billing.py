@@ -11,9 +11,9 @@ Plan shape of the extract, per billing period and account:
   would be inflated by the many-to-many summary/detail match);
 * summary rows are reduced to their distinct match keys before they meet the
   detail table, and the detail side to the highest matched line per record;
-* identifiers are resolved and packed only for the detail lines that survive
-  (a semi join before the aggregation), with the small dictionary broadcast by
-  the planner when its measured size allows.
+* identifiers are packed only for the detail lines that survive (they are joined
+  before the aggregation), with the small dictionary broadcast by the planner
+  when its measured size allows.
 
 Every grouping is a hash aggregate with a map-side partial step; the only
 collected lists are per account rate totals and per line identifiers, both
@@ -83,11 +83,17 @@ def with_match_keys(df: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- summary side
 
-def rate_totals(summary: DataFrame) -> DataFrame:
+def span_bounds() -> tuple[Column, Column]:
+    """Aggregates: earliest usage start and latest usage end."""
+    return F.min("usage_start").alias("usage_start"), F.max("usage_end").alias("usage_end")
+
+
+def rate_totals(summary: DataFrame, *more: Column) -> DataFrame:
     """Units, money and unweighted mean rate per period, account, rate and table.
 
     Sums are exact decimals of the non-null values; the mean is the exact sum
-    over the count of non-null rates, rounded half up to 8 decimals.
+    over the count of non-null rates, rounded half up to 8 decimals. ``more``
+    aggregates may follow.
     """
     mean = F.round(F.sum("rate_value") / F.count("rate_value"), 8).cast("decimal(18,8)")
     return (summary
@@ -95,7 +101,7 @@ def rate_totals(summary: DataFrame) -> DataFrame:
             .agg(F.sum("resource_units").cast("decimal(28,8)").alias("resource_units"),
                  F.sum("money_value").cast("decimal(28,4)").alias("money_value"),
                  mean.alias("rate_value"),
-                 F.count(F.lit(1)).alias("n_rows")))
+                 F.count(F.lit(1)).alias("n_rows"), *more))
 
 
 def rate_entry() -> Column:
@@ -104,20 +110,19 @@ def rate_entry() -> Column:
                     decimal_text(F.col("rate_value"), 8), F.lit(","), decimal_text(F.col("money_value"), 2))
 
 
-def pack_rates(totals: DataFrame) -> DataFrame:
+def pack_rates(totals: DataFrame, *more: Column) -> DataFrame:
     """Per period and account: ``num_rus`` rate totals and their packed text
     ``rus``, ordered by rate code then rate table; null entries are counted but
-    left out of the text."""
+    left out of the text. ``more`` aggregates may follow."""
     return (totals
             .groupBy(*ACCOUNT_KEYS)
             .agg(F.count(F.lit(1)).alias("num_rus"),
-                 _ordered_join(rate_entry(), F.col("rate_code"), F.col("rate_table")).alias("rus")))
+                 _ordered_join(rate_entry(), F.col("rate_code"), F.col("rate_table")).alias("rus"), *more))
 
 
 def usage_span(summary: DataFrame) -> DataFrame:
     """Earliest usage start and latest usage end per period and account."""
-    return (summary.groupBy(*ACCOUNT_KEYS)
-            .agg(F.min("usage_start").alias("usage_start"), F.max("usage_end").alias("usage_end")))
+    return summary.groupBy(*ACCOUNT_KEYS).agg(*span_bounds())
 
 
 def period_control_totals(summary: DataFrame) -> DataFrame:
@@ -165,8 +170,11 @@ def last_detail_line(summary: DataFrame, detail: DataFrame) -> DataFrame:
     """Highest matched detail line per period, trimmed account and record.
 
     ``summary`` must be normalized (trimmed). The summary side is reduced to
-    its distinct match keys first, so repeated summary rows do not fan out.
+    its distinct match keys first, so repeated summary rows do not fan out. Its
+    range of accounting months is pushed into the scan of ``detail``.
     """
+    first, last = (summary.agg(f("accounting_start")).scalar() for f in (F.min, F.max))
+    detail = detail.where(F.col("accounting_start").between(first, last))
     keys = with_match_keys(summary).select(*PERIOD_KEYS, *MATCH_KEYS).distinct()
     lines = with_match_keys(normalize_detail(detail)).select(*MATCH_KEYS, *LINE_KEYS)
     return (keys.join(lines, MATCH_KEYS, "inner")
@@ -253,7 +261,7 @@ def extract_core(summary: DataFrame, detail: DataFrame, idents: DataFrame, names
     One row per account, detail record and identifier group of the record's
     highest matched line; ``account_code`` is not yet quoted.
     """
-    totals = pack_rates(rate_totals(summary)).join(usage_span(summary), ACCOUNT_KEYS, "inner")
+    totals = pack_rates(rate_totals(summary, *span_bounds()), *span_bounds())
     # The last lines meet the identifiers in one join and are packed per
     # account, line and load, so the detail table is read once; the join's
     # partitioning on the line keys already clusters the packing groups.

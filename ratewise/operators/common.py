@@ -7,25 +7,6 @@ from pyspark.sql import functions as F
 
 from ratewise.functions.paths import DEFAULT_ROOT, host_of
 
-# Configuration tables (providers, region rules) are small by nature; they are
-# brought to the Spark driver only after this bound is checked.
-MAX_CONFIG_ROWS = 100_000
-
-
-def bounded_rows(df: DataFrame, limit: int = MAX_CONFIG_ROWS, what: str = "rows") -> list:
-    """Rows of a small configuration DataFrame, refusing more than ``limit``."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} {what}; too many to inline into the plan")
-    return rows
-
-
-def literal_structs(rows: list, fields: list[str]) -> Column:
-    """Array literal of structs built from ``rows`` (already bounded)."""
-    if not rows:
-        return F.array().cast("array<struct<" + ",".join(f"{f}:string" for f in fields) + ">>")
-    return F.array(*[F.struct(*[F.lit(r[f]).alias(f) for f in fields]) for r in rows])
-
 
 def hosts(inventory: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
     """Distinct hosts: folders directly below ``root`` that the listing shows."""
@@ -33,6 +14,16 @@ def hosts(inventory: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
             .where(F.col("host").isNotNull()).distinct())
 
 
+def per_host(hosts: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each host with every row of ``entries``, a configuration list.
+
+    The list reaches the hosts as the result of a scalar subquery, so the plan
+    does not grow with it.
+    """
+    listed = entries.agg(F.collect_list(F.struct(*entries.columns))).scalar()
+    return hosts.select("host", F.inline(listed))
+
+
 def with_columns_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """``df`` plus ``columns``, each evaluated once per row.
 

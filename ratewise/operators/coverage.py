@@ -19,12 +19,11 @@ from ratewise.functions.messages import message_for
 from ratewise.functions.paths import DEFAULT_ROOT, day_file, feed_dir, feed_dir_parts
 from ratewise.functions.periods import as_date, as_utc_timestamp, day_sequence, slot_sequence
 from ratewise.functions.text import csv_field_text, has_field, has_fields, unquote_field
-from ratewise.operators.common import bounded_rows, hosts, literal_structs, typed_null, with_columns_once
+from ratewise.operators.common import hosts, per_host, typed_null, with_columns_once
 
 REQUIRED_FIELDS = ("ActionInProgress", "NetworkZone", "TemplateName")
 FEED_KEYS = ["host", "process", "feed"]
 SLOT_KEYS = ["host", "process", "feed", "log_date", "slot"]
-HOURLY_COLUMNS = ["audit", "kind", "host", "process", "feed", "log_date", "slot", "path", "message"]
 
 
 def classify_providers(providers: DataFrame) -> DataFrame:
@@ -58,16 +57,9 @@ def with_start_time(records: DataFrame) -> DataFrame:
     return cut.withColumn("start_time", unquote_field(F.col("_start"))).drop("_start")
 
 
-def missing_fields(fields: Column, required=REQUIRED_FIELDS) -> Column:
-    """Required names absent as whole fields, in the order given."""
-    if not required:
-        return F.array().cast("array<string>")
-    return F.array_compact(F.array(*[F.when(~F.array_contains(fields, F.lit(n)), F.lit(n)) for n in required]))
-
-
 def missing_names(line: Column, required=REQUIRED_FIELDS) -> Column:
-    """``missing_fields`` of the line's fields, read from the line itself: one
-    anchored match per required name instead of a full split."""
+    """Required names that are no whole field of the line, in the order given: one
+    anchored match per name instead of a full split."""
     if not required:
         return F.array().cast("array<string>")
     return F.array_compact(F.array(*[F.when(~has_field(line, n), F.lit(n)) for n in required]))
@@ -112,21 +104,14 @@ def collector_feed_dirs(inventory: DataFrame, root: str = DEFAULT_ROOT) -> DataF
             .where(F.col("host").isNotNull()))
 
 
-def checked_provider_rows(classified: DataFrame) -> list:
-    return bounded_rows(classified.where(F.col("status") == "checked").select("feed", "process"),
-                        what="checked providers")
-
-
 def expected_feeds(inventory: DataFrame, classified: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
     """Every host paired with every checked provider: ``host, process, feed, dir``.
 
-    The providers are a bounded configuration list, inlined as an array and
-    exploded per host, so the pairing is a generator, not a Cartesian join.
+    The providers are one array that is exploded per host, so the pairing is a
+    generator, not a Cartesian join.
     """
-    checked = checked_provider_rows(classified)
-    return (hosts(inventory, root)
-            .select("host", F.explode(literal_structs(checked, ["feed", "process"])).alias("p"))
-            .select("host", F.col("p.process").alias("process"), F.col("p.feed").alias("feed"))
+    checked = classified.where(F.col("status") == "checked").select("process", "feed")
+    return (per_host(hosts(inventory, root), checked)
             .withColumn("dir", feed_dir(F.col("host"), "collector", F.col("process"), F.col("feed"), root)))
 
 
@@ -257,11 +242,8 @@ def audit_hourly_coverage(records: DataFrame, inventory: DataFrame, providers: D
                           day_lit.alias("log_date"), "slot", "path", "message")
 
     no_providers = finding(classified.groupBy().count().where(F.col("count") == 0).select(), "no_providers")
-    invalid_rows = bounded_rows(classified.where(F.col("status") == "invalid").select("feed"),
-                                what="invalid providers")
-    invalid = finding(hosts(inventory, root)
-                      .select("host", F.explode(literal_structs(invalid_rows, ["feed"])).alias("p"))
-                      .select("host", F.col("p.feed").alias("feed")), "invalid_provider")
+    invalid = finding(per_host(hosts(inventory, root), classified.where(F.col("status") == "invalid").select("feed")),
+                      "invalid_provider")
     expected = (expected_feeds(inventory, classified, root)
                 .withColumn("file", day_file(F.col("dir"), day_lit)))
     no_dir = finding(expected.join(listed_dirs(inventory), "dir", "left_anti")

@@ -1,23 +1,21 @@
 """Routing of usage lines to prod and non-prod by effective-dated region rules.
 
-The rules are a small configuration list: after a bounded collect they are
-inlined into the plan as one ``OR`` of literal tests, so routing is a single
-whole-stage-codegen map stage with no shuffle of the lines.
+The rules are a small configuration list. They are folded into one pattern of
+region names per go-live date, so routing is a single whole-stage-codegen map
+stage with no shuffle of the lines, and its plan grows with the dates only.
 """
 
 from __future__ import annotations
 
+import re
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.functions.paths import DEFAULT_ROOT, area_parts, day_of_file_name, name_of
-from ratewise.operators.common import bounded_rows
 
 PROD_TYPE = "prod"
-# Up to this many prod entries are unrolled into one codegen'd OR; a longer
-# list is tested with one ``exists`` over an array literal (same result,
-# evaluated without codegen, but the plan stays small).
-MAX_UNROLLED_RULES = 256
 
 
 def classify_regions(entries: DataFrame, log_date) -> DataFrame:
@@ -29,11 +27,11 @@ def classify_regions(entries: DataFrame, log_date) -> DataFrame:
     return entries.select("group_no", "type", "name", "go_live", is_prod.alias("is_prod"))
 
 
-def prod_entries(entries: DataFrame) -> list:
-    """``(name, go_live)`` of prod-group entries with a valid date (bounded)."""
-    return bounded_rows(entries.where((F.col("type") == PROD_TYPE) & F.col("go_live").isNotNull()
-                                      & F.col("name").isNotNull())
-                        .select("name", "go_live").distinct(), what="prod region entries")
+def prod_patterns(entries: DataFrame) -> dict[date, str]:
+    """Per go-live date, a pattern that finds any name of the prod-group entries of that date."""
+    named = entries.where((F.col("type") == PROD_TYPE) & F.col("go_live").isNotNull() & F.col("name").isNotNull())
+    dates = named.groupBy("go_live").agg(F.sort_array(F.collect_set("name")).alias("names")).orderBy("go_live")
+    return {row["go_live"]: "|".join(map(re.escape, row["names"])) for row in dates.collect()}
 
 
 def route_records(lines: DataFrame, entries: DataFrame) -> DataFrame:
@@ -43,18 +41,10 @@ def route_records(lines: DataFrame, entries: DataFrame) -> DataFrame:
     contains, case-sensitively, the name of a region in production on that
     date, else ``non_prod``. Lines stay unchanged.
     """
-    rules = prod_entries(entries)
     log_date = day_of_file_name(name_of(F.col("path")))
-    if len(rules) <= MAX_UNROLLED_RULES:
-        hit = F.lit(False)
-        for r in rules:
-            hit = hit | F.coalesce((F.lit(r["go_live"]) <= F.col("log_date")) & F.col("raw").contains(r["name"]),
-                                   F.lit(False))
-    else:
-        arr = F.array(*[F.struct(F.lit(r["name"]).alias("name"), F.lit(r["go_live"]).alias("go_live"))
-                        for r in rules])
-        hit = F.coalesce(F.exists(arr, lambda e: (e["go_live"] <= F.col("log_date"))
-                                  & F.col("raw").contains(e["name"])), F.lit(False))
+    hit = F.lit(False)
+    for go_live, names in prod_patterns(entries).items():
+        hit = hit | F.coalesce((F.lit(go_live) <= F.col("log_date")) & F.col("raw").rlike(names), F.lit(False))
     route = F.when(hit, "prod").otherwise("non_prod")
     return lines.select("path", "raw", log_date.alias("log_date")).withColumn("route", route)
 

@@ -12,7 +12,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.operators.common import bounded_rows
 from ratewise.session import checkpoint_root
 
 ROUTES = ("prod", "non_prod")
@@ -31,8 +30,8 @@ def write_routed(spark: SparkSession, routed: DataFrame, output_root: str) -> No
     lines = routed.select("raw", F.date_format("log_date", "yyyy-MM-dd").alias("log_date"), "route")
     write_partitions(lines, output_root, ["log_date", "route"], fmt="text")
     present = lines.groupBy("log_date").agg(F.collect_set("route").alias("routes"))
-    # One row per day of the run: bounded by the calendar, not by the data volume.
-    for row in bounded_rows(present, limit=10_000, what="routed days"):
+    # One row per day at most: bounded by the calendar, not by the data volume.
+    for row in present.where(F.size("routes") < len(ROUTES)).toLocalIterator():
         for route in ROUTES:
             if route not in row["routes"]:
                 empty = spark.createDataFrame([], "raw string")
