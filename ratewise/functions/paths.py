@@ -18,6 +18,13 @@ from ratewise.functions.periods import parse_date_strict
 DEFAULT_ROOT = "/srv"
 
 
+def plain_path(uri: Column) -> Column:
+    """The path of a file URI as Spark's readers report it, without scheme and
+    host and with its ``%`` escapes undone."""
+    path = F.regexp_replace(uri, "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def path_components(path: Column, root: str = DEFAULT_ROOT) -> Column:
     """Components of ``path`` below ``root`` (split on ``/``, empty ones kept),
     or null when ``path`` is not below ``root``. Splitting once and comparing
@@ -122,12 +129,6 @@ def job_log_dir(host: Column, job_id: Column, root: str = DEFAULT_ROOT) -> Colum
     return F.concat_ws("/", F.lit(root.rstrip("/")), host, F.lit("jobrunner"), F.lit("logs"), job_id)
 
 
-def parent_of(path: Column) -> Column:
-    """The directory holding ``path``; empty when it has no ``/``."""
-    keep = F.length(path) - F.length(name_of(path)) - F.lit(1)
-    return F.when(path.contains("/"), F.substring(path, F.lit(1), keep)).otherwise(F.lit(""))
-
-
 def name_of(path: Column) -> Column:
     """The last component of ``path``."""
     return F.substring_index(path, "/", -1)

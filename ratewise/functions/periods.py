@@ -52,12 +52,6 @@ def previous_period(as_of) -> tuple[int, int]:
     return last.year, last.month
 
 
-def previous_period_col(as_of: Column) -> tuple[Column, Column]:
-    """Column form of :func:`previous_period` for a date column."""
-    last = F.date_sub(as_of, F.dayofmonth(as_of))
-    return F.year(last), F.month(last)
-
-
 def month_bounds(year: int, month: int) -> tuple[dt.date, dt.date]:
     """First and last day of a calendar month."""
     if not 1 <= month <= 12:
@@ -150,8 +144,3 @@ def parse_date_strict(text: Column, fmt: str = "yyyy-MM-dd") -> Column:
     if pattern is None:
         return parsed
     return F.when(text.rlike(pattern), parsed)
-
-
-def parse_timestamp_strict(text: Column, fmt: str = "yyyyMMddHHmm") -> Column:
-    """Timestamp without zone from text in ``fmt``; null when invalid."""
-    return F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz")

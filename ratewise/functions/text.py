@@ -12,11 +12,6 @@ from pyspark.sql import functions as F
 CSV_FIELD_PATTERN = r'("(?:[^"]|"")*+"|[^,]*),'
 
 
-def rtrim_blanks(col: Column) -> Column:
-    """Remove trailing blanks of a fixed-width text column (leading ones stay)."""
-    return F.rtrim(col)
-
-
 def strip_one_cr(raw: Column) -> Column:
     """The line without one trailing carriage return (only the last one)."""
     return F.when(raw.endswith("\r"), F.substring(raw, F.lit(1), F.length(raw) - F.lit(1))).otherwise(raw)

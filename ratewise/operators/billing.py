@@ -313,6 +313,23 @@ def accounts_without_detail(summary: DataFrame, detail: DataFrame, idents: DataF
                     "n_summary_rows", "money_value"))
 
 
+def account_outcomes(summary: DataFrame, core: DataFrame, dropped: DataFrame, pattern: str) -> DataFrame:
+    """What the extract makes of every account of ``summary`` (normalized).
+
+    ``core`` holds the unformatted extract rows and ``dropped`` the accounts
+    without any. ``outcome`` is ``extracted``, ``filtered`` (no row is ``LIKE``
+    ``pattern``) or the reason in ``dropped``. Money comes from the summary
+    rows, once each.
+    """
+    accounts = summary.groupBy(*ACCOUNT_KEYS).agg(F.sum("money_value").cast("decimal(28,4)").alias("money_value"))
+    rows = core.groupBy(*ACCOUNT_KEYS).agg(F.count_if(F.col("identifiers").like(pattern)).alias("n_extract_rows"))
+    outcome = (F.when(F.col("n_extract_rows") > 0, "extracted").when(F.col("n_extract_rows") == 0, "filtered")
+               .otherwise(F.coalesce("reason", F.lit("no_detail"))))
+    return (accounts.join(rows, ACCOUNT_KEYS, "left").join(dropped.select(*ACCOUNT_KEYS, "reason"), ACCOUNT_KEYS, "left")
+            .select(*ACCOUNT_KEYS, outcome.alias("outcome"),
+                    F.coalesce("n_extract_rows", F.lit(0).cast("bigint")).alias("n_extract_rows"), "money_value"))
+
+
 def account_period_change(summary: DataFrame) -> DataFrame:
     """Units and money per billing period, account and rate code beside those
     of the previous calendar month, for every period present in ``summary``.

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.functions.paths import DEFAULT_ROOT, area_parts, day_of_file_name, name_of
+from ratewise.operators.common import with_columns_once
 
 PROD_TYPE = "prod"
 
@@ -49,6 +50,29 @@ def route_records(lines: DataFrame, entries: DataFrame) -> DataFrame:
     return lines.select("path", "raw", log_date.alias("log_date")).withColumn("route", route)
 
 
+def misrouted_records(lines: DataFrame, entries: DataFrame) -> DataFrame:
+    """Lines whose route disagrees with the feed that holds them.
+
+    ``false_prod``: sent to prod only because the line mentions a region in
+    production, listed in ``matched``. ``false_non_prod``: a line of a feed in
+    production that does not name it.
+    """
+    named = entries.where((F.col("type") == PROD_TYPE) & F.col("go_live").isNotNull() & F.col("name").isNotNull())
+    rules = named.agg(F.collect_set(F.struct("name", "go_live"))).scalar()
+    routed = with_columns_once(route_records(lines, entries), {"rules": rules})
+    live = F.transform(F.filter("rules", lambda r: r["go_live"] <= F.col("log_date")), lambda r: r["name"])
+    feed = F.substring_index(F.substring_index("path", "/", -2), "/", 1)
+    in_production = F.coalesce(F.array_contains(live, F.col("feed")), F.lit(False))
+    kind = (F.when((F.col("route") == "prod") & ~in_production, "false_prod")
+            .when((F.col("route") == "non_prod") & in_production, "false_non_prod"))
+    matched = F.array_sort(F.array_distinct(F.filter(live, lambda name: F.col("raw").contains(name))))
+    return (routed.withColumn("feed", feed).withColumn("kind", kind)
+            .where(F.col("kind").isNotNull())
+            .select("path", "raw", "log_date", "feed", "kind",
+                    F.when(F.col("kind") == "false_prod", matched).otherwise(F.array().cast("array<string>"))
+                    .alias("matched")))
+
+
 def routed_volume(routed: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
     """Lines and bytes (UTF-8, plus one newline each) per day, host, feed and route."""
     parts = area_parts(F.col("path"), "collector", root)

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.functions.periods import previous_period
+from ratewise.functions.periods import month_bounds, previous_period
 from ratewise.operators import billing as B
+from ratewise.session import warehouse_location
 from ratewise.sinks.delimited import export_lines, write_text_file
+from ratewise.sinks.stores import materialize, replace_run
 from ratewise.sources.tables import read_table
 
 MONTH_END = "2024-01-31"
@@ -138,3 +140,25 @@ def account_period_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units and money per period, account and rate code against the previous
     calendar month, to flag month-over-month swings before extracting."""
     return B.account_period_change(B.normalize_summary(read_table(spark, tables_dir, "usage_summary")))
+
+
+def month_end_run(spark: SparkSession, tables_dir: str, as_of=MONTH_END, pattern: str = "%eu-prod%",
+                  export: str | None = None, accounts_table: str | None = None) -> DataFrame:
+    """Scheduled month-end job: accounts and money per outcome of the extract.
+
+    Writes the export file, and every account of the period with its outcome
+    to ``accounts_table``. A rerun for the period replaces both. They default
+    to the session's warehouse folder.
+    """
+    summary, detail, idents, names = _tables(spark, tables_dir)
+    year, period = previous_period(as_of)
+    summary = B.select_billing_period(summary, year, period)
+    core = materialize(B.extract_core(summary, detail, idents, names))
+    write_text_file(spark, export_lines(B.format_extract(core, pattern), EXPORT_ORDER),
+                    export or warehouse_location(spark, f"extract-{year}-{period:02}.csv"))
+    outcomes = B.account_outcomes(summary, core, B.accounts_without_detail(summary, detail, idents, names), pattern)
+    stored = replace_run(outcomes, accounts_table or warehouse_location(spark, "account_outcomes"),
+                         month_bounds(year, period)[1])
+    return stored.groupBy("outcome").agg(
+        F.count(F.lit(1)).alias("n_accounts"), F.sum("n_extract_rows").alias("n_extract_rows"),
+        F.sum("money_value").cast("decimal(28,4)").alias("money_value"))

@@ -34,3 +34,8 @@ def route_records(spark: SparkSession, tables_dir: str, output_root: str | None
 def routed_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines and bytes per day, host, feed and route."""
     return R.routed_volume(route_records(spark, tables_dir))
+
+
+def misrouted_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usage lines whose route disagrees with the feed that holds them."""
+    return R.misrouted_records(read_table(spark, tables_dir, "usage_lines"), scan_region_rules(spark, tables_dir))

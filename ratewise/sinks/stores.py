@@ -18,8 +18,8 @@ ROUTES = ("prod", "non_prod")
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
-    """Overwrite only the partitions present in ``df``."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Overwrite only the partitions present in ``df``, each from few tasks."""
+    (df.hint("rebalance", *map(F.col, partition_by)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).format(fmt).save(path))
 
 
@@ -52,6 +52,23 @@ def write_collected(manifest: DataFrame, store: str, content: DataFrame | None =
     write_partitions(data, store, ["process", "feed", "log_date"])
 
 
+def replace_records(records: DataFrame, manifest: DataFrame, store: str) -> DataFrame:
+    """Store the lines (``path, raw``) of the files in ``manifest`` and return the whole store.
+
+    Lines lie by host, process, feed and day. Those of a file in ``manifest``
+    replace what the store had for its day, also when the file has none now:
+    such a file leaves a row that is no line.
+    """
+    keys = ["host", "process", "feed", "log_date"]
+    files = manifest.select(*keys, F.col("source_path").alias("path")).distinct()
+    lines = records.join(files, "path").select("raw", F.lit(True).alias("is_line"), *keys)
+    without = files.join(records, "path", "left_anti").select(
+        F.lit(None).cast("string").alias("raw"), F.lit(False).alias("is_line"), *keys)
+    stored = lines.unionByName(without)
+    write_partitions(stored, store, keys)
+    return records.sparkSession.read.schema(stored.schema).parquet(store).where("is_line").select(*keys, "raw")
+
+
 def replace_run(df: DataFrame, table_path: str, run_date: date, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` as the table's rows of one run date and read them back.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from ratewise.functions.paths import DEFAULT_ROOT, area_parts, path_components
+from ratewise.functions.paths import DEFAULT_ROOT, area_parts, path_components, plain_path
 from ratewise.functions.periods import parse_date_strict
 from ratewise.functions.text import split_csv_fields, strip_one_cr
 from ratewise.operators.common import with_columns_once
@@ -43,7 +43,7 @@ def read_usage_files(spark: SparkSession, pattern: str) -> DataFrame:
     ``raw``; empty files produce no rows.
     """
     return (spark.read.option("lineSep", "\n").text(pattern)
-            .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("raw")))
+            .select(plain_path(F.col("_metadata.file_path")).alias("path"), F.col("value").alias("raw")))
 
 
 def scan_usage_records(lines: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewise.functions.paths import area_parts, plain_path
 from ratewise.functions.periods import as_date, as_utc_timestamp, day_sequence, slot_sequence
 from ratewise.operators import coverage as C
 from ratewise.operators import routing as R
@@ -80,12 +81,10 @@ def stream_collect_files(spark: SparkSession, pattern: str, store: str, checkpoi
                          target_root: str = "/collected", root: str = "/srv") -> None:
     """Collect the content of daily delivery files matching ``pattern`` as
     they appear (one row per line, with its manifest columns)."""
-    from ratewise.functions.paths import area_parts
-
     lines = (spark.readStream.option("lineSep", "\n").text(pattern)
-             .select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("length"),
+             .select(plain_path(F.col("_metadata.file_path")).alias("path"), F.col("_metadata.file_size").alias("length"),
                      F.col("_metadata.file_modification_time").alias("modified_at"), F.col("value").alias("raw")))
-    parts = area_parts(F.regexp_replace("path", "^file:", ""), "upload", root)
+    parts = area_parts(F.col("path"), "upload", root)
     content = (lines.select(parts["host"].alias("host"), parts["process"].alias("process"),
                             parts["feed"].alias("feed"), parts["log_date"].alias("log_date"),
                             F.col("path").alias("source_path"), "length", "modified_at", "raw")
