@@ -221,3 +221,16 @@ def test_licence_notices(spark):
             (4, "licensed under the apache license, version 2.0\n")]
     found = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert [[n["licence"] for n in r["licences"]] for r in found] == [["MIT"], [], [], ["Apache-2.0"]]
+
+
+def test_licence_texts_headers_and_wrapped_notices():
+    finder = licences.NoticeFinder(licences.known_templates(), licences.LEAST_DICE)
+    full = lambda name: licences.known_templates()[name][-1]
+    around = "Notes on the tool and its many uses follow here, in no order. " * 40
+    header = ("# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public "
+              "License as published by\n# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.\n")
+    wrapped = "our tool is licensed under the GNU\nGeneral Public License, version 3 and was written at home"
+    texts = {full("MIT"): "MIT", full("BSD-3-Clause"): "BSD-3-Clause", full("GPL-2.0"): "GPL-2.0", header: "GPL-3.0", wrapped: "GPL-3.0"}
+    for text, name in texts.items():
+        assert list(finder.find(text.encode())) == list(finder.find((around + text + around).encode())) == [name]
+    assert finder.find(around.encode()) == {}
