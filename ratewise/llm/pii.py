@@ -234,11 +234,19 @@ def fit(texts: list[str]) -> np.ndarray:
     return weights
 
 
+def sample_texts(docs: DataFrame, text: str = "text") -> list[str]:
+    """At most ``SAMPLE_DOCUMENTS`` different texts of up to ``SAMPLE_CHARS`` characters with a digit or an @, chosen by a hash."""
+    usable = (docs.select(F.col(text).alias("text")).where((F.length("text") <= SAMPLE_CHARS) & F.col("text").rlike("[0-9]{2}|@"))
+              .withColumn("order", F.xxhash64("text")))
+    # Hashes are chosen first, so that only the texts of the sample are shuffled.
+    chosen = usable.select("order").distinct().orderBy("order").limit(SAMPLE_DOCUMENTS)
+    sample = usable.join(F.broadcast(chosen), "order").groupBy("order").agg(F.min("text").alias("text"))
+    return [row["text"] for row in sample.orderBy("order").toLocalIterator()]
+
+
 def train(docs: DataFrame, text: str = "text") -> np.ndarray:
-    """Weights from at most ``SAMPLE_DOCUMENTS`` texts of up to ``SAMPLE_CHARS`` characters with a digit or an @, chosen by a hash."""
-    sample = (docs.select(F.col(text).alias("text")).where((F.length("text") <= SAMPLE_CHARS) & F.col("text").rlike("[0-9]{2}|@"))
-              .withColumn("order", F.xxhash64("text")).orderBy("order").limit(SAMPLE_DOCUMENTS))
-    return fit([row["text"] for row in sample.select("text").distinct().toLocalIterator()])
+    """Weights from a bounded sample of different texts."""
+    return fit(sample_texts(docs, text))
 
 
 def all_spans(text: str, weights: np.ndarray) -> tuple[list[Span], list[Span]]:

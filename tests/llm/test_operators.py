@@ -159,6 +159,13 @@ def test_random_field_separates_neighbouring_spans(spark):
     assert [r["text"] for r in masked.collect()] == ["ask [phone] [card] now", None, ""]
 
 
+def test_sample_holds_different_texts(spark, monkeypatch):
+    texts = [f"call 555 {i:04}" for i in range(20)]
+    monkeypatch.setattr(pii, "SAMPLE_DOCUMENTS", 10)
+    docs = spark.createDataFrame([(t,) for t in texts for _ in range(30)], "text string")
+    assert len(set(pii.sample_texts(docs))) == len(pii.sample_texts(docs)) == 10
+
+
 def test_toxicity_finds_documents_and_sentences():
     rng = random.Random(6)
     plain = lambda: " ".join(rng.choice(["tree", "house", "river", "stone", "cloud", "light"]) for _ in range(6)) + "."
