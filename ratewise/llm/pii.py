@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -25,6 +26,7 @@ KINDS = ("email", "ip", "card", "phone")
 SAMPLE_DOCUMENTS = 2_000
 SAMPLE_CHARS = 20_000
 MAX_ATOMS = 14
+BLOCK_SPANS = 4_096
 STEPS = 60
 RIDGE = 0.02
 
@@ -80,20 +82,22 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 _SEED = re.compile(r"[0-9@]")
-_CHUNK = re.compile(r"\S{1,80}")
-_ATOMS = re.compile(r"[^\W_]+|.", re.DOTALL)
+_CHUNK = re.compile(r"\S+")
+# East Asian characters, which stand beside numbers without a blank.
+_UNSPACED = r"\u2e80-\U0003ffff"
+_ATOMS = re.compile(rf"[^\W_{_UNSPACED}]+|[{_UNSPACED}]+|.", re.DOTALL)
+_APART = re.compile(rf"[\s{_UNSPACED}]")
 
 
 def regions(text: str) -> Iterator[tuple[int, int]]:
-    """Stretches that can hold personal data: neighbouring chunks with a digit or an @, up to 80 characters each."""
+    """Stretches that can hold personal data: runs of neighbouring chunks with a digit or an @, whatever their length."""
     done, seed = 0, _SEED.search(text)
     while seed:
-        at = seed.start()
-        start = at
-        while start > max(done, at - 80) and not text[start - 1].isspace():
+        start = seed.start()
+        while start > done and not text[start - 1].isspace():
             start -= 1
-        end = _CHUNK.match(text, at).end()
-        while end - start < 160 and text[end:end + 1] == " " and (more := _CHUNK.match(text, end + 1)) and _SEED.search(more[0]):
+        end = _CHUNK.match(text, seed.start()).end()
+        while text[end:end + 1] == " " and (more := _CHUNK.match(text, end + 1)) and _SEED.search(text, end + 1, more.end()):
             end = more.end()
         yield start, end
         done, seed = end, _SEED.search(text, end)
@@ -115,10 +119,32 @@ def span_features(text: str, start: int, end: int) -> list[float]:
         len(groups) == 4 and others == "..." and all(s <= 3 and int(g) <= 255 for s, g in zip(sizes, groups)),
         sizes[-3:] == [3, 3, 4], len(set(sizes)) == 1 and sizes[0] == 4 if sizes else False, len(groups) == 1,
         span[0] == "+", span[0] == "(", not letters and bool(set(others) - set(" ().+-")), "  " in span,
-        bool(before) and not before.isspace(), bool(after) and not after.isspace() and after not in ".,;:!?",
+        bool(before) and not _APART.match(before), bool(after) and not _APART.match(after) and after not in ".,;:!?",
         any(c.isspace() for c in span) and "@" in span]
 
 
+def atoms(text: str, start: int, end: int) -> list[int]:
+    """Where the words and single other characters of a region begin, and its end."""
+    return [m.start() for m in _ATOMS.finditer(text, start, end)] + [end]
+
+
+def candidates(text: str, offsets: list[int]) -> Iterator[tuple[int, int]]:
+    """First and last atom (exclusive) of every span to consider: at most ``MAX_ATOMS``, with a digit or an @."""
+    opens, seed = [], -1
+    for j, (a, b) in enumerate(zip(offsets, offsets[1:]), 1):
+        closes = text[a].isalnum()
+        opens.append(closes or text[a] in "+(")
+        if _SEED.search(text, a, b):
+            seed = j - 1
+        if closes:
+            yield from ((i, j) for i in range(max(0, j - MAX_ATOMS), seed + 1) if opens[i])
+
+
+def features_of(text: str, offsets: list[int], edges: list[tuple[int, int]]) -> np.ndarray:
+    rows = [span_features(text, offsets[i], offsets[j]) for i, j in edges]
+    return np.array(rows, dtype=float).reshape(len(edges), -1)
+
+
 @dataclass
 class Lattice:
     """The candidate spans of a region: atom positions, features, and edges between atoms."""
@@ -129,38 +155,37 @@ class Lattice:
 
     @classmethod
     def of(cls, text: str, start: int, end: int) -> Lattice:
-        atoms = [(m.start(), m.end()) for m in _ATOMS.finditer(text, start, end)]
-        offsets = [a for a, _ in atoms] + [end]
-        opens = [i for i, (a, _) in enumerate(atoms) if text[a].isalnum() or text[a] in "+("]
-        closes = [i + 1 for i, (a, _) in enumerate(atoms) if text[a].isalnum()]
-        edges = [(i, j) for j in closes for i in opens if i < j <= i + MAX_ATOMS and _SEED.search(text, offsets[i], offsets[j])]
-        rows = [span_features(text, offsets[i], offsets[j]) for i, j in edges]
-        return cls(offsets, edges, np.array(rows, dtype=float).reshape(len(edges), -1))
-
-
-def best_spans(lattice: Lattice, weights: np.ndarray) -> list[Span]:
-    """The segmentation with the highest score; atoms outside spans score 0."""
-    if not lattice.edges:
-        return []
-    scores = lattice.features @ weights
-    kinds, scores = scores.argmax(axis=1).tolist(), scores.max(axis=1).tolist()
-    ending: dict[int, list[int]] = {}
-    for e, (_, j) in enumerate(lattice.edges):
-        if scores[e] > 0:
-            ending.setdefault(j, []).append(e)
-    best, back = [0.0], [-1]
-    for j in range(1, len(lattice.offsets)):
-        value, edge = max([(best[j - 1], -1), *((best[lattice.edges[e][0]] + scores[e], e) for e in ending.get(j, ()))])
+        offsets = atoms(text, start, end)
+        edges = list(candidates(text, offsets))
+        return cls(offsets, edges, features_of(text, offsets, edges))
+
+
+def best_spans(text: str, start: int, end: int, weights: np.ndarray) -> list[Span]:
+    """The segmentation of a region with the highest score; atoms outside spans score 0.
+
+    Spans are scored in blocks, and only those with a positive score are kept,
+    so that memory follows the length of the region.
+    """
+    offsets = atoms(text, start, end)
+    edges = candidates(text, offsets)
+    ending: dict[int, list[tuple[int, float, int]]] = {}
+    while block := list(islice(edges, BLOCK_SPANS)):
+        scores = features_of(text, offsets, block) @ weights
+        kinds, scores = scores.argmax(axis=1).tolist(), scores.max(axis=1).tolist()
+        for (i, j), score, kind in zip(block, scores, kinds):
+            if score > 0:
+                ending.setdefault(j, []).append((i, score, kind))
+    best, back = [0.0], [(-1, 0)]
+    for j in range(1, len(offsets)):
+        value, *edge = max([(best[j - 1], -1, 0), *((best[i] + score, i, kind) for i, score, kind in ending.get(j, ()))])
         best.append(value)
-        back.append(edge)
+        back.append(tuple(edge))
     found, j = [], len(best) - 1
     while j > 0:
-        if back[j] < 0:
-            j -= 1
-        else:
-            i, end = lattice.edges[back[j]]
-            found.append((lattice.offsets[i], lattice.offsets[end], KINDS[kinds[back[j]]]))
-            j = i
+        i, kind = back[j]
+        if i >= 0:
+            found.append((offsets[i], offsets[j], KINDS[kind]))
+        j = i if i >= 0 else j - 1
     return found[::-1]
 
 
@@ -252,12 +277,13 @@ def train(docs: DataFrame, text: str = "text") -> np.ndarray:
 def all_spans(text: str, weights: np.ndarray) -> tuple[list[Span], list[Span]]:
     """The pattern matches of a text, and the spans that the random field adds beside them."""
     base = pattern_spans(text)
+    taken = bytearray(len(text))
+    for start, end, _ in base:
+        taken[start:end] = b"\1" * (end - start)
     added = []
     for start, end in regions(text):
-        near = [s for s in base if s[0] < end and s[1] > start]
-        if sum(s[1] - s[0] for s in near) < end - start:
-            added += [s for s in best_spans(Lattice.of(text, start, end), weights)
-                      if not any(s[0] < b[1] and s[1] > b[0] for b in near)]
+        if taken.find(0, start, end) >= 0:
+            added += [s for s in best_spans(text, start, end, weights) if taken.find(1, s[0], s[1]) < 0]
     return base, added
 
 

@@ -166,6 +166,16 @@ def test_sample_holds_different_texts(spark, monkeypatch):
     assert len(set(pii.sample_texts(docs))) == len(pii.sample_texts(docs)) == 10
 
 
+def test_numbers_in_long_lines_are_found_whole():
+    rng = random.Random(9)
+    number = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
+    weights = pii.fit([f'call +1 {number(3)} {number(3)} {number(4)} before 2024, "item":{number(5)},"size":{number(3)}.'
+                       for _ in range(60)])
+    for phone, between in (("555 123 4567", " "), ("555-123-4567", ',"tel":'), ("555-123-4567", "，电话")):
+        text = between.join([phone] * 40)
+        assert [text[a:b] for a, b, _ in pii.all_spans(text, weights)[1]] == [phone] * 40
+
+
 def test_toxicity_finds_documents_and_sentences():
     rng = random.Random(6)
     plain = lambda: " ".join(rng.choice(["tree", "house", "river", "stone", "cloud", "light"]) for _ in range(6)) + "."
