@@ -130,16 +130,22 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, vec_i
     ``score`` is the cosine of the original vectors in double precision; ties go
     to the smaller id. A row is never its own neighbour. Vectors that are null,
     zero, or hold null or non-finite values take no part. All vectors have the
-    same length.
+    same length. Repeated rows of ``vectors`` count once, and an id with several
+    vectors is one candidate for each. Repeated rows of ``queries`` get the same
+    neighbours each.
     """
     spark = vectors.sparkSession
     checkpoint_root(spark)
     named = [F.col(vec_id).cast("bigint").alias("id"), F.col(embedding).cast("array<double>").alias("vector")]
     points, asked = _usable(vectors.select(*named)), _usable(queries.select(*named))
-    # Of exact copies, only the first k + 1 can be among the k nearest of any row.
-    points = points.withColumn("copy", F.row_number().over(Window.partitionBy("vector").orderBy("id"))).where(F.col("copy") <= k + 1)
-    points = points.select("id", "vector").checkpoint()
-    texts = asked.groupBy("vector").agg(F.min("id").alias("query")).checkpoint()
+    # Of exact copies with different ids, only the first k + 1 can be among the k nearest of any row.
+    copies = Window.partitionBy("vector").orderBy("id")
+    points = points.select("id", "vector", F.dense_rank().over(copies).alias("copy"), F.lag("id").over(copies).alias("before"))
+    points = points.where((F.col("copy") <= k + 1) & ~F.col("id").eqNullSafe(F.col("before"))).select("id", "vector").checkpoint()
+    # A search keeps k hits besides all that can have the query's own id.
+    own = points.join(asked.select("id").distinct(), "id", "left_semi").groupBy("id").agg(F.count("*").alias("own"))
+    wanted = (F.coalesce(F.max("own"), F.lit(0)) + k).cast("int")
+    texts = asked.join(own, "id", "left").groupBy("vector").agg(F.min("id").alias("query"), wanted.alias("wanted")).checkpoint()
     schema = "query bigint, id bigint, score double"
     total = points.count()
     if total == 0:
@@ -172,22 +178,23 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, vec_i
         if len(asked) and len(rows):
             cell = Cell(rows["id"].to_numpy(), np.stack(rows["vector"]), directions)
             wanted = np.stack(asked["vector"])
-            for query, vector, point, best in zip(asked["query"], wanted, place(wanted), asked["best"]):
-                found += [(query, i, -s) for s, i in cell.nearest(vector, point, k + 1, ratio, best)]
+            for query, vector, point, best, most in zip(asked["query"], wanted, place(wanted), asked["best"], asked["wanted"]):
+                found += [(query, i, -s) for s, i in cell.nearest(vector, point, most, ratio, best)]
         return pd.DataFrame(found, columns=["query", "id", "score"])
 
     cells = points.mapInPandas(home, "id bigint, vector array<double>, cell int").checkpoint()
-    at_home = texts.withColumn("best", F.lit(2.0)).mapInPandas(home, "vector array<double>, query bigint, best double, cell int").checkpoint()
+    at_home = texts.withColumn("best", F.lit(2.0)).mapInPandas(home, "vector array<double>, query bigint, wanted int, best double, cell int").checkpoint()
     first = at_home.groupBy("cell").cogroup(cells.groupBy("cell")).applyInPandas(search, schema).checkpoint()
     kth = first.groupBy("query").agg(F.count("*").alias("n"), F.min("score").alias("least"))
-    distance = F.when(F.col("n") > k, F.sqrt(F.greatest(F.lit(0.0), 2 - 2 * F.col("least"))) + 1e-7).otherwise(2.0)
-    bounded = at_home.drop("best").join(kth, "query", "left").select("vector", "query", distance.alias("best"), "cell")
+    distance = F.when(F.col("n") >= F.col("wanted"), F.sqrt(F.greatest(F.lit(0.0), 2 - 2 * F.col("least"))) + 1e-7).otherwise(2.0)
+    bounded = at_home.drop("best").join(kth, "query", "left").select("vector", "query", "wanted", distance.alias("best"), "cell")
     further = bounded.mapInPandas(others, bounded.schema)
     second = further.groupBy("cell").cogroup(cells.groupBy("cell")).applyInPandas(search, schema)
     nearest = Window.partitionBy("query").orderBy(F.desc("score"), "id")
-    best = first.union(second).withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= k + 1)
+    best = (first.union(second).withColumn("place", F.row_number().over(nearest))
+            .join(texts.select("query", "wanted"), "query").where(F.col("place") <= F.col("wanted")))
     lists = best.groupBy("query").agg(F.array_sort(F.collect_list(F.struct("place", "id", "score"))).alias("found"))
-    own = asked.select(F.col("id").alias("query_id"), "vector").join(texts, "vector").join(lists, "query")
+    own = asked.select(F.col("id").alias("query_id"), "vector").join(texts.select("vector", "query"), "vector").join(lists, "query")
     kept = F.slice(F.filter("found", lambda f: f["id"] != F.col("query_id")), 1, k)
     return (own.select("query_id", F.posexplode(kept).alias("rank", "hit"))
             .select("query_id", (F.col("rank") + 1).alias("rank"), F.col("hit.id").alias("vec_id"), F.col("hit.score").alias("score")))

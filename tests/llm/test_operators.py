@@ -233,6 +233,19 @@ def test_neighbours_reach_recall_and_order(spark):
     assert len(found) == 100 and hits >= 90
 
 
+def test_repeated_rows_leave_room_for_neighbours(spark):
+    rng = np.random.default_rng(10)
+    rows = [(i, v.tolist()) for i, v in enumerate(rng.standard_normal((30, 8)))]
+    near = [(1, (np.array(rows[1][1]) + 0.001 * i).tolist()) for i in range(1, 9)]  # one id with nine vectors
+    table = spark.createDataFrame(rows + [rows[0]] * 8 + near, "vec_id long, embedding array<double>")
+    queries = spark.createDataFrame(rows[:2], table.schema)
+    found = neighbours.nearest_neighbours(table, queries).collect()
+    unit = lambda v: np.array(v) / np.linalg.norm(v)
+    for q in (0, 1):
+        others = sorted((-round(float(unit(v) @ unit(rows[q][1])), 12), i) for i, v in rows + near if i != q)[:5]
+        assert [r["vec_id"] for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == q] == [i for _, i in others]
+
+
 def test_licence_notices(spark):
     rows = [(1, "Some text. Released under the MIT License. More text."), (2, "We release a license plate."), (3, None),
             (4, "licensed under the apache license, version 2.0\n")]
