@@ -3,7 +3,8 @@
 Every job takes ``(spark, tables_dir)`` plus keyword parameters whose
 defaults describe a month-end run on 2024-01-31. Steps that write (exports,
 routed outputs, the collector store, findings tables) run when their output
-location is given.
+location is given, or by default in the session's warehouse folder where a job
+says so.
 """
 
 from __future__ import annotations

@@ -71,18 +71,26 @@ def pack_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                     read_table(spark, tables_dir, "ident_names")))
 
 
+def _export_location(spark: SparkSession, as_of) -> str:
+    year, period = previous_period(as_of)
+    return warehouse_location(spark, f"extract-{year}-{period:02}.csv")
+
+
+def _extract_rows(spark: SparkSession, tables_dir: str, as_of, pattern: str | None) -> DataFrame:
+    summary, detail, idents, names = _tables(spark, tables_dir)
+    return B.billing_extract_rows(B.select_billing_period(summary, *previous_period(as_of)), detail, idents, names, pattern)
+
+
 def billing_extract(spark: SparkSession, tables_dir: str, as_of=MONTH_END, pattern: str | None = "%eu-prod%",
                     output_path: str | None = None) -> DataFrame:
     """Month-end billing extract of the period before as_of's month.
 
-    With ``output_path``, the rows are also written there as the export file
-    (overwriting it), ordered by period, account and usage dates.
+    The rows are also written to ``output_path`` as the export file (overwriting
+    it), ordered by period, account and usage dates. It defaults to the
+    session's warehouse folder.
     """
-    summary, detail, idents, names = _tables(spark, tables_dir)
-    year, period = previous_period(as_of)
-    rows = B.billing_extract_rows(B.select_billing_period(summary, year, period), detail, idents, names, pattern)
-    if output_path is not None:
-        write_text_file(spark, export_lines(rows, EXPORT_ORDER), output_path)
+    rows = materialize(_extract_rows(spark, tables_dir, as_of, pattern))
+    write_text_file(spark, export_lines(rows, EXPORT_ORDER), output_path or _export_location(spark, as_of))
     return rows
 
 
@@ -94,11 +102,10 @@ def billing_extract_all_periods(spark: SparkSession, tables_dir: str) -> DataFra
 
 def export_delimited(spark: SparkSession, tables_dir: str, as_of=MONTH_END, pattern: str | None = "%eu-prod%",
                      output_path: str | None = None) -> DataFrame:
-    """``line_no, line`` of the month-end export file; written when
-    ``output_path`` is given."""
-    lines = export_lines(billing_extract(spark, tables_dir, as_of, pattern), EXPORT_ORDER)
-    if output_path is not None:
-        write_text_file(spark, lines, output_path)
+    """``line_no, line`` of the month-end export file, which is written to
+    ``output_path`` (default: in the session's warehouse folder)."""
+    lines = export_lines(_extract_rows(spark, tables_dir, as_of, pattern), EXPORT_ORDER)
+    write_text_file(spark, lines, output_path or _export_location(spark, as_of))
     return lines
 
 
@@ -155,7 +162,7 @@ def month_end_run(spark: SparkSession, tables_dir: str, as_of=MONTH_END, pattern
     summary = B.select_billing_period(summary, year, period)
     core = materialize(B.extract_core(summary, detail, idents, names))
     write_text_file(spark, export_lines(B.format_extract(core, pattern), EXPORT_ORDER),
-                    export or warehouse_location(spark, f"extract-{year}-{period:02}.csv"))
+                    export or _export_location(spark, as_of))
     outcomes = B.account_outcomes(summary, core, B.accounts_without_detail(summary, detail, idents, names), pattern)
     stored = replace_run(outcomes, accounts_table or warehouse_location(spark, "account_outcomes"),
                          month_bounds(year, period)[1])
