@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.llm import (chat, decontamination, licences, near_duplicates, neighbours, packing, pii, quality,
-                          token_store, toxicity)
+from ratewise.llm import (chat, decontamination, licences, line_rules, near_duplicates, neighbours, packing, pii, quality,
+                          search, token_store, toxicity)
 from ratewise.llm.tokens import tokenizer_path
 from ratewise.session import scratch_location
 
@@ -69,6 +69,13 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
                         F.array_join(spans, ",").alias("spans"))
 
 
+def line_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics of each document, and whether it stays after its failing lines are removed."""
+    judged = line_rules.clean_lines(_table(spark, folder, "documents").select("doc_id", "text"), keep_text=False)
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+                         "kept", "failed_lines")
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1024 tokens."""
     packed = packing.pack_documents(_table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"))
@@ -90,6 +97,11 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark text, by the weight of its terms."""
+    return search.search_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=10)
+
+
 def training_chats(spark: SparkSession, folder: str) -> DataFrame:
     """Logged conversations without the snapshots of longer ones, as training texts."""
     return chat.render_chats(_table(spark, folder, "conversations"))

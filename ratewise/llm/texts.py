@@ -43,16 +43,18 @@ def slices(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
 
 
 def with_text_columns(docs: DataFrame, text: str, columns: str,
-                      setup: Callable[[], Callable[[list], list]]) -> DataFrame:
+                      setup: Callable[[], Callable[[list], list]], keep_text: bool = True) -> DataFrame:
     """``docs`` plus ``columns`` (DDL) computed from the UTF-8 bytes of each text.
 
     ``setup`` runs once per task and returns the function that maps a list of
     texts (bytes, or None) to one list or array per new column. Columns of
-    ``docs`` with the same names are replaced.
+    ``docs`` with the same names are replaced. Without ``keep_text``, the texts
+    themselves are left behind in Python, which saves their way back.
     """
     added = T.StructType.fromDDL(columns)
     kept = docs.drop(*[f.name for f in added if f.name.lower() != text.lower()])
-    schema = T.StructType(list(kept.schema) + list(added))
+    returned = [f for f in kept.schema if keep_text or f.name.lower() != text.lower()]
+    schema = T.StructType(returned + list(added))
     types = [to_arrow_type(f.dataType) for f in added]
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,6 +63,6 @@ def with_text_columns(docs: DataFrame, text: str, columns: str,
             for part in slices(batch, text):
                 new = values(part.column(text).cast(pa.binary()).to_pylist())
                 arrays = [pa.array(v, type=t) for v, t in zip(new, types)]
-                yield pa.RecordBatch.from_arrays(part.columns + arrays, names=schema.names)
+                yield pa.RecordBatch.from_arrays([part.column(f.name) for f in returned] + arrays, names=schema.names)
 
     return kept.mapInArrow(compute, schema)
