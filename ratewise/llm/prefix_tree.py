@@ -104,6 +104,8 @@ def peel(paths: list[bytes], sizes: np.ndarray, depth: np.ndarray, nodes: Nodes,
     survivors = nodes[:0]
     for level, first, end in zip(levels, limits, limits[1:]):
         here = survivors + nodes[deepest_first[first:end]]
+        if not len(here.row):
+            continue
         order = np.argsort(here.row, kind="stable")
         ordered = key(here.row[order], level)
         new = np.append(True, (ordered[1:] != ordered[:-1]).any(axis=1))
