@@ -123,25 +123,30 @@ def listed_files(inventory: DataFrame) -> DataFrame:
     return inventory.where(~F.col("is_dir")).select(F.col("path").alias("file"))
 
 
-def missing_hours(records: DataFrame, inventory: DataFrame, classified: DataFrame, as_of,
-                  first_day=None, root: str = DEFAULT_ROOT) -> DataFrame:
-    """Feed-hours without a record, for every checked provider directory.
+def expected_hours(inventory: DataFrame, classified: DataFrame, as_of, first_day=None,
+                   root: str = DEFAULT_ROOT) -> DataFrame:
+    """Every feed-hour that should have a record, for every checked provider directory.
 
     Days run from ``first_day`` (default: the first of as_of's month) to
     as_of's date; each day has slots 00 to 23, the last one up to as_of's hour.
-    An absent or empty file misses every slot.
     """
     ts = as_utc_timestamp(as_of)
     last = ts.date()
     first = as_date(first_day) if first_day is not None else last.replace(day=1)
     dirs = collector_feed_dirs(inventory, root).select(*FEED_KEYS)
     checked = classified.where(F.col("status") == "checked").select("feed", "process")
-    expected = (dirs.join(checked, ["process", "feed"], "inner")
-                .select(*FEED_KEYS, F.explode(day_sequence(first, last)).alias("log_date"))
-                .select(*FEED_KEYS, "log_date",
-                        F.explode(slot_sequence(F.lit(0), F.when(F.col("log_date") == F.lit(last), F.lit(ts.hour))
-                                                .otherwise(F.lit(23)))).alias("slot")))
-    return expected.join(covered_slots(records), SLOT_KEYS, "left_anti")
+    hours = slot_sequence(F.lit(0), F.when(F.col("log_date") == F.lit(last), F.lit(ts.hour)).otherwise(F.lit(23)))
+    return (dirs.join(checked, ["process", "feed"], "inner")
+            .select(*FEED_KEYS, F.explode(day_sequence(first, last)).alias("log_date"))
+            .select(*FEED_KEYS, "log_date", F.explode(hours).alias("slot")))
+
+
+def missing_hours(records: DataFrame, inventory: DataFrame, classified: DataFrame, as_of,
+                  first_day=None, root: str = DEFAULT_ROOT) -> DataFrame:
+    """Expected feed-hours (see :func:`expected_hours`) without a record. An
+    absent or empty file misses every slot."""
+    return expected_hours(inventory, classified, as_of, first_day, root).join(
+        covered_slots(records), SLOT_KEYS, "left_anti")
 
 
 def missing_paths(inventory: DataFrame, classified: DataFrame, first_day, last_day,

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.functions.messages import PUBLISHED
-from ratewise.functions.periods import as_utc_timestamp, check_days
+from ratewise.functions.periods import as_utc_timestamp
 from ratewise.operators import alerts as A
-from ratewise.operators import deliveries as D
 from ratewise.plans import coverage, deliveries, joblogs
 from ratewise.session import warehouse_location
-from ratewise.sinks.stores import replace_run, write_collected
+from ratewise.sinks.stores import replace_run
 from ratewise.sources.records import scan_recipient_groups as explode_members
 from ratewise.sources.tables import read_table
 
@@ -20,14 +19,14 @@ def union_findings(spark: SparkSession, tables_dir: str, hourly_as_of=coverage.H
                    delivery_as_of=deliveries.DELIVERY_AS_OF, job_log_as_of=joblogs.JOB_LOG_AS_OF) -> DataFrame:
     """Findings of the hourly coverage, delivery and job-log audits."""
     return A.union_findings(coverage.audit_hourly_coverage(spark, tables_dir, hourly_as_of),
-                            deliveries.audit_deliveries(spark, tables_dir, delivery_as_of),
+                            deliveries.delivery_findings(spark, tables_dir, delivery_as_of),
                             joblogs.audit_job_logs(spark, tables_dir, job_log_as_of))
 
 
 def finding_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages of the hourly coverage and delivery findings."""
     findings = A.union_findings(coverage.audit_hourly_coverage(spark, tables_dir),
-                                deliveries.audit_deliveries(spark, tables_dir))
+                                deliveries.delivery_findings(spark, tables_dir))
     return A.finding_messages(findings, PUBLISHED)
 
 
@@ -46,13 +45,16 @@ def resolve_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.resolve_recipients(read_table(spark, tables_dir, "recipient_groups"))
 
 
-def alert_outbox(spark: SparkSession, tables_dir: str, outbox: str | None = None) -> DataFrame:
-    """Addressed alerts of all digests; written to ``outbox`` when given."""
+def alert_outbox(spark: SparkSession, tables_dir: str, outbox: str | None = None, run_date=None) -> DataFrame:
+    """Addressed alerts of all digests, as stored in the table ``outbox``.
+
+    They replace those of an earlier run of the same date (by default that of
+    the delivery audit). The table defaults to the session's warehouse folder.
+    """
     alerts = A.alert_outbox(findings_digest(spark, tables_dir),
                             A.resolve_recipients(read_table(spark, tables_dir, "recipient_groups")))
-    if outbox is not None:
-        alerts.write.mode("append").parquet(outbox)
-    return alerts
+    run_day = run_date or as_utc_timestamp(deliveries.DELIVERY_AS_OF).date()
+    return replace_run(alerts, outbox or warehouse_location(spark, "outbox"), run_day)
 
 
 def daily_audit_run(spark: SparkSession, tables_dir: str, run_date=None, hourly_as_of=coverage.HOURLY_AS_OF,
@@ -70,7 +72,6 @@ def daily_audit_run(spark: SparkSession, tables_dir: str, run_date=None, hourly_
     run_day = run_date or as_utc_timestamp(delivery_as_of).date()
     findings_table = findings_table or warehouse_location(spark, "findings")
     outbox_table = outbox_table or warehouse_location(spark, "outbox")
-    store = store or warehouse_location(spark, "collected")
 
     findings = union_findings(spark, tables_dir, hourly_as_of, delivery_as_of, job_log_as_of)
     stored = replace_run(findings, findings_table, run_day, ("audit",))
@@ -79,8 +80,7 @@ def daily_audit_run(spark: SparkSession, tables_dir: str, run_date=None, hourly_
                             A.resolve_recipients(read_table(spark, tables_dir, "recipient_groups")))
     replace_run(alerts, outbox_table, run_day)
 
-    inventory = read_table(spark, tables_dir, "file_inventory")
-    write_collected(D.delivery_manifest(inventory, *check_days(delivery_as_of, "CURMON")), store)
+    deliveries.collect_deliveries(spark, tables_dir, delivery_as_of, store=store)
 
     return (stored.groupBy("audit", "kind")
             .agg(F.count(F.lit(1)).alias("n_findings"), F.countDistinct("host").alias("n_hosts")))

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratewise.functions.periods import as_date, as_utc_timestamp
 from ratewise.operators import coverage as C
 from ratewise.sources.records import scan_providers as parse_providers
 from ratewise.sources.records import scan_usage_records as parse_usage_lines
 from ratewise.sinks.stores import materialize
-from ratewise.sources.tables import read_table
+from ratewise.sources.tables import day_lines, read_table
 
 HOURLY_AS_OF = "2024-01-31T14:30:00Z"
 
@@ -53,9 +52,14 @@ def observed_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.observed_hours(_records(spark, tables_dir))
 
 
-def missing_hours(spark: SparkSession, tables_dir: str, as_of=HOURLY_AS_OF) -> DataFrame:
-    """Feed-hours of the month to as_of without any record."""
-    return C.missing_hours(_records(spark, tables_dir), read_table(spark, tables_dir, "file_inventory"),
+def missing_hours(spark: SparkSession, tables_dir: str, as_of=HOURLY_AS_OF, line_store: str | None = None) -> DataFrame:
+    """Feed-hours of the month to as_of without any record.
+
+    With a ``line_store`` that keeps lines by day, only these days are read.
+    """
+    last = as_utc_timestamp(as_of).date()
+    lines = day_lines(spark, tables_dir, last.replace(day=1), last, line_store)
+    return C.missing_hours(parse_usage_lines(lines), read_table(spark, tables_dir, "file_inventory"),
                            C.classify_providers(_providers(spark, tables_dir)), as_of)
 
 
@@ -77,17 +81,19 @@ def unregistered_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def audit_hourly_coverage(spark: SparkSession, tables_dir: str, as_of=HOURLY_AS_OF, log_date=None,
-                          mode: str = "up_to_now") -> DataFrame:
+                          mode: str = "up_to_now", line_store: str | None = None) -> DataFrame:
     """Hourly coverage findings of one day (default: as_of's date).
 
-    The audit reads the day's lines twice (record checks and covered hours),
-    so they are taken from the full table once, by file name, and written to
+    The audit reads the day's lines twice (record checks and covered hours).
+    A ``line_store`` that keeps lines by day gives them directly. Without one,
+    they are taken from the full table once, by file name, and written to
     the checkpoint folder; the whole table is scanned a single time.
     """
     day = as_date(log_date) if log_date is not None else as_utc_timestamp(as_of).date()
-    lines = read_table(spark, tables_dir, "usage_lines")
-    day_lines = materialize(lines.where(F.col("path").endswith(f"/{day:%Y%m%d}.txt")))
-    return C.audit_hourly_coverage(parse_usage_lines(day_lines), read_table(spark, tables_dir, "file_inventory"),
+    lines = day_lines(spark, tables_dir, day, day, line_store)
+    if line_store is None:
+        lines = materialize(lines)
+    return C.audit_hourly_coverage(parse_usage_lines(lines), read_table(spark, tables_dir, "file_inventory"),
                                    _providers(spark, tables_dir), day, as_of, mode)
 
 

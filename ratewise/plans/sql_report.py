@@ -5,6 +5,7 @@ from __future__ import annotations
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratewise.functions.periods import previous_period
 from ratewise.sinks.delimited import delimited_line, write_text_file
@@ -36,5 +37,7 @@ def run_sql_report(spark: SparkSession, tables_dir: str, sql: str | None = None,
     register_views(spark, tables_dir, BILLING_TABLES)
     result = spark.sql(sql, args=args or None)
     if output_path is not None:
-        write_text_file(spark, result.select(delimited_line(result).alias("line")), output_path, ordered=True)
+        # These numbers grow with the order of the rows.
+        numbered = result.select(delimited_line(result).alias("line"), F.monotonically_increasing_id().alias("line_no"))
+        write_text_file(spark, numbered, output_path)
     return result

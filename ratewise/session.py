@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 import tempfile
 import uuid
@@ -38,6 +39,11 @@ def build_session(app_name: str = "ratewise", master: str | None = None,
     return builder.getOrCreate()
 
 
+def _is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return re.match(r"local($|\[)", spark.sparkContext.master) is not None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
@@ -51,7 +57,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if not configured and not re.match(r"local($|\[)", sc.master):
+    if not configured and not _is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     root = configured or tempfile.mkdtemp(prefix="ratewise-checkpoint-")
     sc.setCheckpointDir(root)
@@ -64,6 +70,14 @@ def scratch_location(spark: SparkSession, purpose: str) -> str:
 
 
 def warehouse_location(spark: SparkSession, name: str) -> str:
-    """Default location of a table the jobs keep (findings, outbox, store)."""
+    """Default location of a table the jobs keep (findings, outbox, store).
+
+    Spark's own default, a folder where the driver was started, is refused on a
+    cluster: each executor would write to its own disk, and readers would find
+    a part of the rows.
+    """
     root = spark.conf.get("spark.sql.warehouse.dir")
+    started_in = os.path.join(os.getcwd(), "spark-warehouse")
+    if not _is_local(spark) and re.sub("^file:/+", "/", root).rstrip("/") == started_in:
+        raise ValueError("set spark.sql.warehouse.dir to a folder that all executors share, or give the output's location")
     return f"{root.rstrip('/')}/ratewise/{name}"

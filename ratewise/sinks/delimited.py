@@ -9,12 +9,14 @@ are lost), and each partition's offset comes from a tiny per-partition count.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ratewise.functions.text import export_text
-from ratewise.session import checkpoint_root, scratch_location
+from ratewise.session import checkpoint_root
 
 
 def delimited_line(df: DataFrame, columns: list[str] | None = None, null_text: str = "None",
@@ -55,36 +57,26 @@ def order_columns(order: list) -> list[str]:
     return [c if isinstance(c, str) else str(c) for c in order]
 
 
-def write_text_file(spark: SparkSession, lines: DataFrame, target: str, ordered: bool = False) -> str:
-    """Overwrite ``target`` with the ``line`` column of ``lines`` in
-    ``line_no`` order (or, with ``ordered``, in the order ``lines`` already
-    has), each line ended by a newline.
+def write_text_file(spark: SparkSession, lines: DataFrame, target: str) -> str:
+    """Replace the file ``target`` by the ``line`` column of ``lines`` in
+    ``line_no`` order, each line ended by a newline.
 
-    Partitions are written in parallel, in order, to a fresh staging folder;
-    the parts are then concatenated into the one target file with Hadoop's
-    file system streams.
+    One file is one task's work: an executor sorts the lines, on disk where
+    memory is short, and writes them to a hidden folder beside the target. The
+    finished file then takes the target's name in one step, so a run that fails
+    leaves the earlier file whole.
     """
-    staging = scratch_location(spark, "export")
-    if not ordered:
-        lines = lines.repartitionByRange("line_no").sortWithinPartitions("line_no")
-    lines.select("line").write.mode("overwrite").text(staging)
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    src_path = jvm.org.apache.hadoop.fs.Path(staging)
-    dst_path = jvm.org.apache.hadoop.fs.Path(target)
-    src_fs = src_path.getFileSystem(conf)
-    dst_fs = dst_path.getFileSystem(conf)
-    parts = sorted((s.getPath() for s in src_fs.listStatus(src_path) if s.getPath().getName().startswith("part-")),
-                   key=lambda p: p.getName())
-    out = dst_fs.create(dst_path, True)
-    try:
-        for part in parts:
-            stream = src_fs.open(part)
-            try:
-                jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, out, conf, False)
-            finally:
-                stream.close()
-    finally:
-        out.close()
-    src_fs.delete(src_path, True)
+    folder, _, name = target.rpartition("/")
+    staging = f"{folder or '.'}/.{name}-{uuid.uuid4().hex}"
+    lines.repartition(1).sortWithinPartitions("line_no").select("line").write.text(staging)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    staged = hadoop.Path(staging)
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    files = hadoop.FileContext.getFileContext(staged.getFileSystem(settings).getUri(), settings)
+    (part,) = [s.getPath() for s in files.util().listStatus(staged) if s.getPath().getName().startswith("part-")]
+    rename = getattr(hadoop, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    files.rename(part, hadoop.Path(target), options)
+    files.delete(staged, True)
     return target

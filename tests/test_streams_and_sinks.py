@@ -5,13 +5,15 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
+import pytest
 
+from ratewise import session
 from ratewise.operators import routing as R
 from ratewise.plans import alerts, coverage, deliveries, routing
-from ratewise.sinks.stores import write_collected, write_routed
+from ratewise.sinks.delimited import write_text_file
+from ratewise.sinks.stores import add_batch, stored_batches, write_collected, write_lines_by_day, write_routed
 from ratewise.sources.inventory import list_trees
-from ratewise.sources.records import scan_region_rules
+from ratewise.sources.records import read_usage_files, scan_region_rules
 from ratewise.sources.tables import read_table
 from ratewise.streaming import jobs as S
 
@@ -66,11 +68,51 @@ def test_stream_coverage_equals_batch_after_restart(spark, small_dir, scratch):
     assert as_multiset(final, cols) == as_multiset(coverage.missing_hours(spark, small_dir), cols)
 
 
-def test_stream_collection_lists_each_delivery_once(spark, small_dir):
-    manifest = S.stream_collect_deliveries(spark, small_dir)
-    assert manifest.count() == manifest.select("source_path").distinct().count() > 0
-    month = deliveries.collect_deliveries(spark, small_dir)
-    assert month.join(manifest, "source_path", "left_anti").count() == 0
+def test_stream_collection_stores_each_file_once_after_a_restart(spark, scratch):
+    path = "/srv/h1/upload/consolidation_nova_compute/A_nova/202401{:02}.txt".format
+    lines = [(path(1), "a"), (path(1), "a"), (path(2), "b\r"), (path(3), ""), ("/srv/h1/upload/other/A/20240101.txt", "no")]
+    spark.createDataFrame(lines, "path string, raw string").write.parquet(f"{scratch}/upload_lines.parquet")
+
+    def arrive(*entries):
+        rows = [(p, False, 9, dt.datetime(2024, 2, 1, hour)) for p, hour in entries]
+        (spark.createDataFrame(rows, "path string, is_dir boolean, length long, modified_at timestamp").coalesce(1)
+         .write.mode("append").parquet(f"{scratch}/file_inventory.parquet"))
+
+    def collect():
+        manifest = S.stream_collect_deliveries(spark, scratch, store=f"{scratch}/store", checkpoint=f"{scratch}/checkpoint")
+        stored = spark.read.parquet(f"{scratch}/store/lines").select("source_path", "raw").collect()
+        return sorted((r["source_path"], r["modified_at"].hour) for r in manifest.collect()), sorted(map(tuple, stored))
+
+    arrive((path(1), 1), (path(4), 1), (path(1), 1), ("/srv/h1/upload/other/A/20240101.txt", 1))
+    assert collect() == ([(path(1), 1), (path(4), 1)], [(path(1), "a"), (path(1), "a")])
+    assert collect()[1] == [(path(1), "a"), (path(1), "a")]
+    # Listed again unchanged, listed first, and changed since it was collected.
+    arrive((path(1), 1), (path(2), 2), (path(4), 5))
+    assert collect() == ([(path(1), 1), (path(2), 2), (path(4), 5)], [(path(1), "a"), (path(1), "a"), (path(2), "b\r")])
+
+
+def test_repeated_batch_changes_nothing(spark, scratch):
+    rows = spark.createDataFrame([("a", dt.date(2024, 1, 1)), ("b", dt.date(2024, 1, 2))], "feed string, log_date date")
+    table = f"{scratch}/table"
+    assert stored_batches(spark, table, rows.schema, ("log_date",)).count() == 0
+    for _ in range(2):
+        add_batch(rows, 0, table, ("log_date",))
+        add_batch(rows.limit(1), 1, table, ("log_date",))
+    stored = stored_batches(spark, table, rows.schema, ("log_date",)).collect()
+    assert sorted((r["feed"], r["batch"]) for r in stored) == [("a", 0), ("a", 1), ("b", 0)]
+
+
+def test_day_store_is_read_by_day(spark, small_dir, scratch):
+    store = f"{scratch}/lines"
+    write_lines_by_day(read_table(spark, small_dir, "usage_lines"), store)
+    from_table = coverage.audit_hourly_coverage(spark, small_dir)
+    from_store = coverage.audit_hourly_coverage(spark, small_dir, line_store=store)
+    pruned = coverage.missing_hours(spark, small_dir, line_store=store)
+    assert as_multiset(from_store, from_table.columns) == as_multiset(from_table, from_table.columns)
+    assert as_multiset(pruned, pruned.columns) == as_multiset(coverage.missing_hours(spark, small_dir), pruned.columns)
+    for df in (from_store, pruned):
+        scans = [line for line in df._jdf.queryExecution().toString().split("\n") if "FileScan" in line and "/lines]" in line]
+        assert scans and all("PartitionFilters: [isnotnull(log_date" in line for line in scans)
 
 
 def test_routed_outputs_exist_for_both_routes_and_are_replaced(spark, scratch):
@@ -78,9 +120,11 @@ def test_routed_outputs_exist_for_both_routes_and_are_replaced(spark, scratch):
         [(1, "prod", "c", [("EU", "2018-01-01")])],
         "group_no int, type string, consolidation string, regions array<struct<name:string,date:string>>"))
     lines = spark.createDataFrame([("/srv/h/collector/p/f/20180105.txt", "EU line\r"),
-                                   ("/srv/h/collector/p/f/20180106.txt", "US line")], "path string, raw string")
+                                   ("/srv/h/collector/p/f/20180106.txt", "US line"),
+                                   ("/srv/h/collector/p/f/notes.txt", "EU")], "path string, raw string")
     out = f"{scratch}/routed"
     write_routed(spark, R.route_records(lines, rules), out)
+    assert sorted(d for d in os.listdir(out) if d[0] not in "._") == ["log_date=2018-01-05", "log_date=2018-01-06"]
     assert sorted(os.listdir(out + "/log_date=2018-01-05")) == ["route=non_prod", "route=prod"]
     assert spark.read.option("lineSep", "\n").text(out + "/log_date=2018-01-05/route=prod").collect()[0][0] == "EU line\r"
     again = spark.createDataFrame([("/srv/h/collector/p/f/20180105.txt", "US only")], "path string, raw string")
@@ -105,15 +149,14 @@ def test_collection_from_real_files_is_idempotent(spark, scratch):
     from ratewise.operators.deliveries import delivery_manifest
     manifest = delivery_manifest(inv, "2024-01-01", "2024-01-02", root=root)
     assert manifest.count() == 2
-    content = (spark.read.option("lineSep", "\n").text(f"{root}/*/upload/*/*/*.txt")
-               .select(F.regexp_replace(F.col("_metadata.file_path"), "^file:", "").alias("source_path"),
-                       F.col("value").alias("raw")))
+    content = read_usage_files(spark, f"{root}/*/upload/*/*/*.txt")
     store = f"{scratch}/store"
     write_collected(manifest, store, content)
-    first = sorted(tuple(r) for r in spark.read.parquet(store).select("source_path", "raw").collect())
+    first = sorted((tuple(r) for r in spark.read.parquet(store).select("source_path", "raw").collect()), key=str)
     write_collected(manifest, store, content)
-    second = sorted(tuple(r) for r in spark.read.parquet(store).select("source_path", "raw").collect())
-    assert first == second == [(f"{feed}/20240101.txt", "l1"), (f"{feed}/20240101.txt", "l2")]
+    second = sorted((tuple(r) for r in spark.read.parquet(store).select("source_path", "raw").collect()), key=str)
+    assert first == second[:2] + [(f"{feed}/20240102.txt", None)] == second
+    assert first[:2] == [(f"{feed}/20240101.txt", "l1"), (f"{feed}/20240101.txt", "l2")]
 
 
 def test_daily_audit_run_counts_and_rerun(spark, small_dir, scratch):
@@ -126,8 +169,14 @@ def test_daily_audit_run_counts_and_rerun(spark, small_dir, scratch):
     alerts.daily_audit_run(spark, small_dir, **kwargs)
     stored = spark.read.parquet(f"{scratch}/findings")
     assert stored.count() == sum(expected.values())
-    assert spark.read.parquet(f"{scratch}/outbox").count() == alerts.alert_outbox(spark, small_dir).count()
-    assert spark.read.parquet(f"{scratch}/store").count() == deliveries.collect_deliveries(spark, small_dir).count()
+    for _ in range(2):
+        sent = alerts.alert_outbox(spark, small_dir, outbox=f"{scratch}/own-outbox").count()
+    assert spark.read.parquet(f"{scratch}/outbox").count() == sent == spark.read.parquet(f"{scratch}/own-outbox").count()
+    lines = read_table(spark, small_dir, "upload_lines").withColumnRenamed("path", "source_path")
+    again = deliveries.collect_deliveries(spark, small_dir, store=f"{scratch}/store")
+    collected = spark.read.parquet(f"{scratch}/store")
+    assert collected.select("source_path").distinct().count() == again.count()
+    assert collected.where("raw is not null").count() == lines.join(again, "source_path", "left_semi").count() > 0
 
 
 def test_month_end_export_file(spark, small_dir, scratch):
@@ -138,3 +187,23 @@ def test_month_end_export_file(spark, small_dir, scratch):
         text = handle.read().split("\n")
     assert text[-1] == "" and text[:-1] == [r["line"] for r in lines.orderBy("line_no").collect()]
     assert [r["line_no"] for r in lines.orderBy("line_no").collect()] == list(range(1, len(text)))
+
+
+def test_failed_export_leaves_the_earlier_file(spark, scratch):
+    target = f"{scratch}/extract.csv"
+    lines = spark.createDataFrame([(i, f"line {i}") for i in range(30, 0, -1)], "line_no long, line string")
+    write_text_file(spark, lines, target)
+    with pytest.raises(Exception, match="out of ink"):
+        write_text_file(spark, lines.selectExpr("line_no", "raise_error('out of ink') as line"), target)
+    with open(target, encoding="utf-8") as handle:
+        assert handle.read() == "".join(f"line {i}\n" for i in range(1, 31))
+
+
+def test_cluster_needs_shared_folders(spark, monkeypatch):
+    monkeypatch.setattr(session, "_is_local", lambda _: False)
+    assert session.warehouse_location(spark, "outbox").endswith("/ratewise/outbox")
+    default = spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:").rpartition("/")
+    monkeypatch.setattr(session.os, "getcwd", lambda: default[0])
+    monkeypatch.setattr(session.os.path, "join", lambda *parts: f"{default[0]}/{default[2]}")
+    with pytest.raises(ValueError, match="spark.sql.warehouse.dir"):
+        session.warehouse_location(spark, "outbox")
