@@ -27,9 +27,10 @@ from ratewise.llm.tokens import encoder, shared_definition
 
 BLOCK_BYTES = 4_000_000
 DICTIONARY_BYTES = 65_536
-# The dictionary learns from so many documents, and from so many ids of each.
+# The dictionary learns from so many different texts of at most so many
+# characters. A longer text gains next to nothing from a dictionary.
 SAMPLE_DOCUMENTS = 2_000
-SAMPLE_IDS = 2_048
+SAMPLE_CHARS = 100_000
 
 BLOCK_COLUMNS = ("shard int, start bigint, first_id bigint, last_id bigint, dictionary_hash string, id_bytes int, "
                  "doc_ids array<bigint>, n_tokens array<bigint>, offsets array<bigint>, frames binary")
@@ -40,14 +41,23 @@ def _serialized(ids: bytes, width: int) -> bytes:
 
 
 def _train_dictionary(docs: DataFrame, definition: str, width: int) -> bytes:
-    """A dictionary from the documents of the smallest text hashes; empty if there is too little text."""
-    sample = (docs.where(F.length("text") > 0).select("text", F.xxhash64("text").alias("hash"))
-              .orderBy("hash").limit(SAMPLE_DOCUMENTS).select(F.substring("text", 1, 8 * SAMPLE_IDS).alias("text")))
+    """A dictionary from the ids of different whole texts, the smallest text hashes first.
+
+    Its size follows the sample: an eighth of it, up to ``DICTIONARY_BYTES``. A
+    sample too small for training is the dictionary itself.
+    """
+    texts = docs.where((F.length("text") > 0) & (F.length("text") <= SAMPLE_CHARS)).select(
+        "text", F.xxhash64("text").alias("hash"))
+    # Hashes are chosen first, so that only the texts of the sample are shuffled.
+    chosen = texts.select("hash").distinct().orderBy("hash").limit(SAMPLE_DOCUMENTS)
+    sample = texts.join(F.broadcast(chosen), "hash").groupBy("hash").agg(F.min("text").alias("text")).orderBy("hash")
     encode = encoder(definition).encode
-    samples = [_serialized(encode(row["text"])[:4 * SAMPLE_IDS], width) for row in sample.toLocalIterator()]
-    if sum(map(len, samples)) < 8 * DICTIONARY_BYTES:
-        return b""
-    return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
+    samples = [_serialized(encode(row["text"]), width) for row in sample.toLocalIterator()]
+    size = min(DICTIONARY_BYTES, sum(map(len, samples)) // 8)
+    try:
+        return zstandard.train_dictionary(size, samples).as_bytes()
+    except (zstandard.ZstdError, ValueError):
+        return b"".join(samples)[-DICTIONARY_BYTES:]
 
 
 def write_token_store(docs: DataFrame, folder: str, tokenizer: str, end_id: int,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import sys
 from array import array
 from functools import lru_cache
@@ -13,6 +14,16 @@ from pyspark.sql import SparkSession
 # Known pieces per Python worker: about 200 MB when full.
 REMEMBERED = 1_000_000
 _MARKS = frozenset(",.;:!?")
+# Letters that no normalisation combines with their neighbours.
+_LETTERS = "".join(chr(c) for c in range(256) if chr(c).isalpha() and chr(c) not in "ªµº")
+_WORD = re.compile(f"[{_LETTERS}]+")
+
+
+def _as_bytes(numbers: list[int]) -> bytes:
+    ids = array("I", numbers)
+    if sys.byteorder == "big":
+        ids.byteswap()
+    return ids.tobytes()
 
 
 class _Irregular(Exception):
@@ -26,17 +37,17 @@ class _Pieces(dict):
     holds for Latin letters, which no normalisation turns into anything else.
     """
 
-    def __init__(self, encode):
+    def __init__(self, encoder: Encoder):
         super().__init__()
-        self.encode = encode
-        self.marks = {mark: encode(mark) for mark in _MARKS}
+        self.encode = encoder.encode_piece
+        self.marks = {mark: encoder.encode_directly(mark) for mark in _MARKS}
 
     def __missing__(self, piece: str) -> bytes:
         if not piece or piece[0].isspace():
             raise _Irregular
         if piece[-1] in _MARKS and piece[-2:-1].isalpha() and piece[-2] < "\u0130":
             return self[piece[:-1]] + self.marks[piece[-1]]
-        ids = self.encode(" " + piece)
+        ids = self.encode(piece)
         if len(self) < REMEMBERED:
             self[piece] = ids
         return ids
@@ -58,14 +69,27 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.vocabulary_size = self.tokenizer.get_vocab_size()
-        self.pieces = _Pieces(self.encode_directly)
+        # What normalisation and splitting make of single letters, and of a blank before one.
+        self.letters = {ord(letter): self._before_model(letter) for letter in _LETTERS}
+        self.blank = self._before_model(" a").removesuffix(self.letters[ord("a")])
+        self.tokenize = self.tokenizer.model.tokenize
+        self.pieces = _Pieces(self)
+
+    def _before_model(self, text: str) -> str:
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return "".join(part for part, _ in splitter.pre_tokenize_str(text)) if splitter else text
+
+    def encode_piece(self, piece: str) -> bytes:
+        """Ids of a blank and ``piece``. A word of Latin letters is one part for the
+        tokenizer's model, which is asked directly: that takes a third of the time."""
+        if _WORD.fullmatch(piece):
+            return _as_bytes([t.id for t in self.tokenize(self.blank + piece.translate(self.letters))])
+        return self.encode_directly(" " + piece)
 
     def encode_directly(self, text: str) -> bytes:
         (found,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        ids = array("I", found.ids)
-        if sys.byteorder == "big":
-            ids.byteswap()
-        return ids.tobytes()
+        return _as_bytes(found.ids)
 
     def encode(self, text: str) -> bytes:
         first, *rest = text.split(" ")

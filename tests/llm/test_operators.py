@@ -264,3 +264,27 @@ def test_licence_texts_headers_and_wrapped_notices():
     for text, name in texts.items():
         assert list(finder.find(text.encode())) == list(finder.find((around + text + around).encode())) == [name]
     assert finder.find(around.encode()) == {}
+
+
+@needs_tokenizers
+@pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_remembered_pieces_give_the_ids_of_whole_texts(file):
+    with open(tokenizer_path(file), encoding="utf-8") as definition:
+        encoder = Encoder(definition.read())
+    rng = random.Random(8)
+    letters = "abcdefgABCXYZéèÉßñÿŷıİªµºÅ" + "é" + "жд漢字'’0129.,;!?-_ \n\t "
+    for _ in range(4_000):
+        text = "".join(rng.choice(letters) for _ in range(rng.randrange(25)))
+        assert encoder.encode(text) == encoder.encode_directly(text), repr(text)
+
+
+@needs_tokenizers
+@pytest.mark.parametrize("texts", [["a b"], ["tiny", "other tiny text"], [f"text number {i} about the same thing" for i in range(400)]])
+def test_small_stores_share_a_dictionary_too(spark, scratch, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    token_store.write_token_store(docs, f"{scratch}/store", tokenizer_path("word_bpe_49k.json"), end_id=2)
+    assert len(spark.read.parquet(f"{scratch}/store/dictionary").first()["dictionary"]) > 0
+    with open(tokenizer_path("word_bpe_49k.json"), encoding="utf-8") as definition:
+        encoder = Encoder(definition.read())
+    found = {r["doc_id"]: bytes(r["ids"]) for r in token_store.read_token_store(spark, f"{scratch}/store").collect()}
+    assert found == {i: encoder.encode(t) + b"\2\0\0\0" for i, t in enumerate(texts)}
