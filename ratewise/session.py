@@ -28,6 +28,10 @@ DEFAULT_CONF = {
 }
 
 
+# Scratch folders given out by this process.
+_given: set[str] = set()
+
+
 def build_session(app_name: str = "ratewise", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with the settings above plus ``conf``."""
@@ -66,7 +70,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_location(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
-    return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    location = f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    _given.add(location)
+    return location
+
+
+def discard_scratch(spark: SparkSession, location: str) -> None:
+    """Remove a folder that :func:`scratch_location` gave in this run and that nothing reads any more."""
+    if location not in _given:
+        raise ValueError(f"{location} is no scratch folder of this run")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    _given.remove(location)
 
 
 def warehouse_location(spark: SparkSession, name: str) -> str:
