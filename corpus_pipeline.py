@@ -11,18 +11,28 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.llm import decontamination, near_duplicates, packing, pii, toxicity
 from ratewise.llm.tokens import tokenizer_path
-from ratewise.session import scratch_location
+from ratewise.session import discard_scratch, scratch_location
+
+
+def _with_rest(docs: DataFrame) -> DataFrame:
+    """``text`` and, as ``rest``, all other columns, so that none clashes with what an operator adds."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("rest"), "text")
+
+
+def _columns_of(docs: DataFrame) -> list[Column]:
+    """The columns of ``docs``, from rows made by :func:`_with_rest`."""
+    return [F.col("text") if c == "text" else F.col("rest").getField(c).alias(c) for c in docs.columns]
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are less likely toxic than not, by a model of all labelled ones."""
     model = toxicity.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity.score_toxicity(docs, model).where("toxicity < 0.5").select(*docs.columns)
+    return toxicity.score_toxicity(_with_rest(docs), model).where("toxicity < 0.5").select(*_columns_of(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,13 +43,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage of ten words from the benchmark."""
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return decontamination.find_benchmark_passages(docs, items).where(F.size("hits") == 0).select(*docs.columns)
+    found = decontamination.find_benchmark_passages(_with_rest(docs), items)
+    return found.where(F.size("hits") == 0).select(*_columns_of(docs))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with personal data replaced by its kind and ``n_chars`` brought up to date."""
+    """All documents, with personal data replaced by its kind and ``n_chars``, where there is one, brought up to date."""
     masked = pii.mask_personal_data(docs, pii.train(docs))
-    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    if "n_chars" not in docs.columns:
+        return masked
+    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,10 +70,17 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The packed sequences of the ``documents`` table in ``sf_dir``."""
+    """The packed sequences of the ``documents`` table in ``sf_dir``.
+
+    A stage's copy of the documents goes as soon as the next stage is written.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    earlier = None
     for name, stage in STAGES:
         written = scratch_location(spark, f"corpus-{name}")
         stage(spark, docs, sf_dir).write.parquet(written)
         docs = spark.read.parquet(written)
+        if earlier:
+            discard_scratch(spark, earlier)
+        earlier = written
     return docs

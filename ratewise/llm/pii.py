@@ -14,7 +14,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -25,11 +24,22 @@ from ratewise.llm.texts import with_text_columns
 KINDS = ("email", "ip", "card", "phone")
 SAMPLE_DOCUMENTS = 2_000
 SAMPLE_CHARS = 20_000
+SAMPLE_PLACES = 200
 MAX_ATOMS = 14
-BLOCK_SPANS = 4_096
+BLOCK_ATOMS = 2_048
 STEPS = 60
 RIDGE = 0.02
 
+# Numbers of other kinds, as examples of what is no personal data.
+OTHER_NUMBERS = (
+    "2023-04-05 06:07:08", "on 2021-11-30 10 people came", "05.04.2023 17:30", "4/5/2023, 10:15", "20230405 060708",
+    "from 1998 to 2003", "1914 1918 1939 1945", "the years 2001 2002 2003 2004 2005", "1999, 2000, 2001 and 2004",
+    "48.8566 2.3522", "lat 40.7128 lon -74.0060", "51.5074, -0.1278", "3.14159265358979", "0.123456789012",
+    "40.7128 74.0062", "48.85661 2.35226", "at 35.6762 139.6501", "59.9139 10.7522, 60.3913 5.3226",
+    "10 20 30 40 50 60 70", "22 23 24 25 26 27", "5 000 000 000", "100 200 300 400 500", "1,234,567.89", "12 000 000", "1 000 000 000", "1.5 2.25 3.125 4.0625",
+    "version 10.15.7-1234", "pages 123-145 and 1021-1034", "see 12.3.4 and 12.3.5", "ISBN 978-3-12-732320-7",
+    "12 34 56 78 90 11 22", "id 100200300", "no. 4711-0815", "7 8 9 10 11 12 13 14", "16:9 4:3 21:9")
+
 Span = tuple[int, int, str]
 
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
@@ -86,7 +96,7 @@ _CHUNK = re.compile(r"\S+")
 # East Asian characters, which stand beside numbers without a blank.
 _UNSPACED = r"\u2e80-\U0003ffff"
 _ATOMS = re.compile(rf"[^\W_{_UNSPACED}]+|[{_UNSPACED}]+|.", re.DOTALL)
-_APART = re.compile(rf"[\s{_UNSPACED}]")
+_FIRST_UNSPACED = 0x2e80
 
 
 def regions(text: str) -> Iterator[tuple[int, int]]:
@@ -103,61 +113,135 @@ def regions(text: str) -> Iterator[tuple[int, int]]:
         done, seed = end, _SEED.search(text, end)
 
 
-def span_features(text: str, start: int, end: int) -> list[float]:
-    """What is known of a candidate span as a whole and of the characters beside it."""
-    span = text[start:end]
-    groups = _DIGIT_RUNS.findall(span)
-    sizes = [len(g) for g in groups]
-    n = sum(sizes)
-    others = _DIGIT_RUNS.sub("", span)
-    letters = any(c.isalpha() for c in others)
-    before, after = text[start - 1:start], text[end:end + 1]
-    domain = span.rpartition("@")[2]
-    return [
-        1.0, "@" in span, letters, span.count("@") == 1 and "." in domain and domain[-2:].isalpha(),
-        n < 7, n in (7, 8), n in (9, 10, 11), 12 <= n <= 19, n > 19, n >= 12 and luhn("".join(groups)),
-        len(groups) == 4 and others == "..." and all(s <= 3 and int(g) <= 255 for s, g in zip(sizes, groups)),
-        sizes[-3:] == [3, 3, 4], len(set(sizes)) == 1 and sizes[0] == 4 if sizes else False, len(groups) == 1,
-        span[0] == "+", span[0] == "(", not letters and bool(set(others) - set(" ().+-")), "  " in span,
-        bool(before) and not _APART.match(before), bool(after) and not _APART.match(after) and after not in ".,;:!?",
-        any(c.isspace() for c in span) and "@" in span]
-
-
-def atoms(text: str, start: int, end: int) -> list[int]:
-    """Where the words and single other characters of a region begin, and its end."""
-    return [m.start() for m in _ATOMS.finditer(text, start, end)] + [end]
+FEATURES = (
+    "any", "at sign", "letters", "one at sign and a domain", "under 7 digits", "7 or 8 digits", "9 to 11 digits",
+    "12 to 19 digits", "more digits", "card checksum", "dotted quad", "ends like a local number", "groups of four",
+    "one group", "plus first", "bracket first", "other marks", "double blank", "continues before", "continues behind",
+    "blank and at sign", "a date", "only years", "points and blanks", "thousands")
+_PHONE_MARKS, _SENTENCE_MARKS = frozenset(" ().+-"), frozenset(".,;:!?")
+
 
+def _sums(values) -> np.ndarray:
+    """Sums of all values before each place, so that a difference counts those of a span."""
+    return np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
 
-def candidates(text: str, offsets: list[int]) -> Iterator[tuple[int, int]]:
-    """First and last atom (exclusive) of every span to consider: at most ``MAX_ATOMS``, with a digit or an @."""
-    opens, seed = [], -1
-    for j, (a, b) in enumerate(zip(offsets, offsets[1:]), 1):
-        closes = text[a].isalnum()
-        opens.append(closes or text[a] in "+(")
-        if _SEED.search(text, a, b):
-            seed = j - 1
-        if closes:
-            yield from ((i, j) for i in range(max(0, j - MAX_ATOMS), seed + 1) if opens[i])
 
+def span_features(text: str, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A row of ``FEATURES`` for each span of ``text``: what is known of it as a whole and of the characters beside it.
+
+    No span cuts a run of digits.
+    """
+    size = len(text)
+    chars = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.int64)
+    is_digit = (chars >= 48) & (chars <= 57)
+    letter = np.fromiter(map(str.isalpha, text), bool, size)
+    space = np.fromiter(map(str.isspace, text), bool, size)
+    apart = space | (chars >= _FIRST_UNSPACED)
+    inside = lambda flags: (lambda sums: sums[ends] - sums[starts])(_sums(flags))
+    digits, at_signs, dots = inside(is_digit), inside(chars == 64), inside(chars == 46)
+    blanks, letters = inside(space), inside(letter)
+    other_marks = inside(~is_digit & ~np.isin(chars, [ord(c) for c in _PHONE_MARKS]))
+
+    # Runs of digits: their lengths and values, and which of them a span has.
+    runs = [(m.start(), m[0]) for m in _DIGIT_RUNS.finditer(text)]
+    places = np.array([place for place, _ in runs], dtype=np.int64)
+    lengths = np.array([len(run) for _, run in runs] + [0, 0, 0], dtype=np.int64)
+    values = np.array([int(run) if len(run) <= 4 else 10_000 for _, run in runs], dtype=np.int64)
+    first, behind = np.searchsorted(places, starts), np.searchsorted(places, ends)
+    groups = behind - first
+    in_groups = lambda flags: (lambda sums: sums[behind] - sums[first])(_sums(flags))
+    short, year = lengths[:-3] <= 3, (lengths[:-3] == 4) & (values >= 1900) & (values < 2100)
+    month, day = (lengths[:-3] <= 2) & (values >= 1) & (values <= 12), (lengths[:-3] <= 2) & (values >= 1) & (values <= 31)
+    # A year beside a month and a day, in the orders in use.
+    date = np.zeros(len(runs), dtype=bool)
+    if len(runs) > 2:
+        date[:-2] = (year[:-2] & month[1:-1] & day[2:]) | (year[2:] & ((day[:-2] & month[1:-1]) | (month[:-2] & day[1:-1])))
+    dates = _sums(date)
+    has_date = (groups >= 3) & (dates[np.maximum(first, behind - 2)] > dates[first])
+
+    # The checksum doubles every second digit from the last one on.
+    digit = np.where(is_digit, chars - 48, 0)
+    even = _sums(is_digit)[:-1] % 2 == 0
+    doubled = digit * 2 - 9 * (digit > 4)
+    before_end = (_sums(is_digit)[ends] - 1) % 2 == 0
+    checksum = np.where(before_end, inside(np.where(even, digit, doubled)), inside(np.where(even, doubled, digit)))
+
+    last_at = np.maximum.accumulate(np.where(chars == 64, np.arange(size), -1))[ends - 1]
+    dots_before = _sums(chars == 46)
+    domain = (at_signs == 1) & (dots_before[ends] > dots_before[last_at + 1]) & letter[ends - 1] & (
+        letter[ends - 2] | (ends - 2 == last_at))
+    end_lengths = [lengths[np.maximum(behind - i, 0)] for i in (3, 2, 1)]
+    next_char = np.append(chars, 32)[ends]
+    rows = np.stack([
+        np.ones(len(starts), bool), at_signs > 0, letters > 0, domain,
+        digits < 7, (digits == 7) | (digits == 8), (digits >= 9) & (digits <= 11), (digits >= 12) & (digits <= 19), digits > 19,
+        (digits >= 12) & (checksum % 10 == 0),
+        (groups == 4) & (dots == 3) & (ends - starts - digits == 3) & (in_groups(short & (values <= 255)) == 4),
+        (groups >= 3) & (end_lengths[0] == 3) & (end_lengths[1] == 3) & (end_lengths[2] == 4),
+        (groups > 0) & (in_groups(lengths[:-3] == 4) == groups), groups == 1,
+        chars[starts] == 43, chars[starts] == 40, (letters == 0) & (other_marks > 0),
+        _double_blanks(chars, starts, ends),
+        (starts > 0) & ~apart[starts - 1],
+        (ends < size) & ~np.append(apart, True)[ends] & ~np.isin(next_char, [ord(c) for c in _SENTENCE_MARKS]),
+        (blanks > 0) & (at_signs > 0),
+        has_date, (groups > 1) & (in_groups(year) == groups), (dots > 0) & (blanks > 0) & (at_signs == 0),
+        (groups >= 3) & (blanks == groups - 1) & (lengths[first] <= 3) & (in_groups(lengths[:-3] == 3) == groups - (lengths[first] < 3))], axis=1)
+    return rows.astype(float)
+
+
+def _double_blanks(chars: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether two blanks follow each other inside each span."""
+    pairs = _sums((chars[:-1] == 32) & (chars[1:] == 32))
+    return pairs[ends - 1] > pairs[starts]
+
+
+def atoms(text: str, start: int, end: int) -> np.ndarray:
+    """Where the words and single other characters of a region begin, and its end."""
+    return np.array([m.start() for m in _ATOMS.finditer(text, start, end)] + [end])
 
-def features_of(text: str, offsets: list[int], edges: list[tuple[int, int]]) -> np.ndarray:
-    rows = [span_features(text, offsets[i], offsets[j]) for i, j in edges]
-    return np.array(rows, dtype=float).reshape(len(edges), -1)
+
+def candidates(text: str, offsets: np.ndarray, first: int, last: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and last atom (exclusive) of every span to consider that ends with one of the atoms ``first`` to ``last``.
+
+    Spans have at most ``MAX_ATOMS`` atoms, one of them with a digit or an @.
+    They begin with a letter, a digit, a plus sign or an opening bracket, and end with a letter or a digit.
+    """
+    low = max(0, first - MAX_ATOMS)
+    places = offsets[low:last + 1].tolist()
+    begins = [text[a] for a in places[:-1]]
+    closes = np.fromiter(map(str.isalnum, begins), bool, len(begins))
+    opens = closes | np.fromiter((c in "+(" for c in begins), bool, len(begins))
+    seeds = [_SEED.search(text, a, b) is not None for a, b in zip(places, places[1:])]
+    seed = np.maximum.accumulate(np.where(seeds, np.arange(len(seeds)), -1))
+    end = np.arange(first - low, last - low)
+    start = end[:, None] - np.arange(MAX_ATOMS)[::-1]
+    known = closes[end][:, None] & (start >= 0) & (start <= seed[end][:, None]) & opens[np.maximum(start, 0)]
+    row, _ = np.nonzero(known)
+    return start[known] + low, end[row] + low + 1
+
+
+def features_of(text: str, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Features of the spans between atoms, computed from the part of the text that holds them."""
+    if not len(starts):
+        return np.empty((0, len(FEATURES)))
+    starts, ends = offsets[starts], offsets[ends]
+    low, high = max(0, int(starts.min()) - 1), int(ends.max()) + 1
+    return span_features(text[low:high], starts - low, ends - low)
 
 
 @dataclass
 class Lattice:
     """The candidate spans of a region: atom positions, features, and edges between atoms."""
 
-    offsets: list[int]
+    offsets: np.ndarray
     edges: list[tuple[int, int]]
     features: np.ndarray
 
     @classmethod
     def of(cls, text: str, start: int, end: int) -> Lattice:
         offsets = atoms(text, start, end)
-        edges = list(candidates(text, offsets))
-        return cls(offsets, edges, features_of(text, offsets, edges))
+        edges = candidates(text, offsets, 0, len(offsets) - 1)
+        return cls(offsets, list(zip(*(e.tolist() for e in edges))), features_of(text, offsets, *edges))
 
 
 def best_spans(text: str, start: int, end: int, weights: np.ndarray) -> list[Span]:
@@ -167,14 +251,16 @@ def best_spans(text: str, start: int, end: int, weights: np.ndarray) -> list[Spa
     so that memory follows the length of the region.
     """
     offsets = atoms(text, start, end)
-    edges = candidates(text, offsets)
     ending: dict[int, list[tuple[int, float, int]]] = {}
-    while block := list(islice(edges, BLOCK_SPANS)):
-        scores = features_of(text, offsets, block) @ weights
-        kinds, scores = scores.argmax(axis=1).tolist(), scores.max(axis=1).tolist()
-        for (i, j), score, kind in zip(block, scores, kinds):
-            if score > 0:
-                ending.setdefault(j, []).append((i, score, kind))
+    for first in range(0, len(offsets) - 1, BLOCK_ATOMS):
+        starts, ends = candidates(text, offsets, first, min(first + BLOCK_ATOMS, len(offsets) - 1))
+        scores = features_of(text, offsets, starts, ends) @ weights
+        kinds, scores = scores.argmax(axis=1), scores.max(axis=1)
+        good = scores > 0
+        for i, j, score, kind in zip(*(v[good].tolist() for v in (starts, ends, scores, kinds))):
+            ending.setdefault(j, []).append((i, score, kind))
+    if not ending:
+        return []
     best, back = [0.0], [(-1, 0)]
     for j in range(1, len(offsets)):
         value, *edge = max([(best[j - 1], -1, 0), *((best[i] + score, i, kind) for i, score, kind in ending.get(j, ()))])
@@ -184,7 +270,7 @@ def best_spans(text: str, start: int, end: int, weights: np.ndarray) -> list[Spa
     while j > 0:
         i, kind = back[j]
         if i >= 0:
-            found.append((offsets[i], offsets[j], KINDS[kind]))
+            found.append((int(offsets[i]), int(offsets[j]), KINDS[kind]))
         j = i if i >= 0 else j - 1
     return found[::-1]
 
@@ -234,6 +320,8 @@ def fit(texts: list[str]) -> np.ndarray:
             for span in inside:
                 for changed, moved in _rewritten(text, span):
                     examples.setdefault(changed, [moved])
+    for text in OTHER_NUMBERS:
+        examples.setdefault(text, [])
     lattices, truths = [], []
     for text, spans in examples.items():
         for start, end in regions(text):
@@ -246,8 +334,7 @@ def fit(texts: list[str]) -> np.ndarray:
                         truth[places[a, b], KINDS.index(kind)] = 1
                 lattices.append(lattice)
                 truths.append(truth)
-    width = len(span_features("0", 0, 1))
-    weights = np.zeros((width, len(KINDS)))
+    weights = np.zeros((len(FEATURES), len(KINDS)))
     weights[0] = -3.0
     squares = np.zeros_like(weights)
     for _ in range(STEPS if lattices else 0):
@@ -260,13 +347,18 @@ def fit(texts: list[str]) -> np.ndarray:
 
 
 def sample_texts(docs: DataFrame, text: str = "text") -> list[str]:
-    """At most ``SAMPLE_DOCUMENTS`` different texts of up to ``SAMPLE_CHARS`` characters with a digit or an @, chosen by a hash."""
-    usable = (docs.select(F.col(text).alias("text")).where((F.length("text") <= SAMPLE_CHARS) & F.col("text").rlike("[0-9]{2}|@"))
-              .withColumn("order", F.xxhash64("text")))
+    """At most ``SAMPLE_DOCUMENTS`` different texts with a digit or an @, chosen by a hash.
+
+    Of a text of more than ``SAMPLE_CHARS`` characters, the surroundings of its
+    first ``SAMPLE_PLACES`` numbers and signs are taken.
+    """
+    usable = docs.select(F.col(text).alias("text")).where(F.col("text").rlike("[0-9]{2}|@")).withColumn("order", F.xxhash64("text"))
     # Hashes are chosen first, so that only the texts of the sample are shuffled.
     chosen = usable.select("order").distinct().orderBy("order").limit(SAMPLE_DOCUMENTS)
     sample = usable.join(F.broadcast(chosen), "order").groupBy("order").agg(F.min("text").alias("text"))
-    return [row["text"] for row in sample.orderBy("order").toLocalIterator()]
+    places = F.slice(F.regexp_extract_all("text", F.lit(r"(?s)\S*(?:[0-9]{2}|@).{0,60}\S*"), F.lit(0)), 1, SAMPLE_PLACES)
+    learnt = F.when(F.length("text") <= SAMPLE_CHARS, F.col("text")).otherwise(F.array_join(places, "\n"))
+    return [row["text"] for row in sample.orderBy("order").select(learnt.alias("text")).toLocalIterator()]
 
 
 def train(docs: DataFrame, text: str = "text") -> np.ndarray:
@@ -315,6 +407,6 @@ def mask_personal_data(docs: DataFrame, weights: np.ndarray, text: str = "text")
             done = max(done, end)
         return "".join(parts) + whole[done:]
 
-    columns = docs.columns
-    changed = with_text_columns(docs, text, "masked_text string", lambda: lambda texts: [[masked(t) for t in texts]])
-    return changed.select(*[F.col("masked_text").alias(c) if c == text else F.col(f"`{c}`") for c in columns])
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    return with_text_columns(docs, text, f"`{text}` string", lambda: lambda texts: [[masked(t) for t in texts]],
+                             keep_text=False).select(*columns)

@@ -154,14 +154,13 @@ def train(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
           label: str = "toxic") -> ToxicityModel:
     """A model from at most ``SAMPLE_DOCUMENTS`` labelled documents, chosen by a hash of their id.
 
-    Of these, texts above ``SAMPLE_CHARS`` characters are left out of learning; all texts can be scored.
+    A document or text with several labels counts as toxic if one says so. Of these, texts above ``SAMPLE_CHARS`` characters are left out of learning; all texts can be scored.
     """
     chosen = (labels.where(F.col(label).isNotNull() & F.col(doc_id).isNotNull())
-              .select(F.col(doc_id).alias("doc_id"), F.col(label).alias("label"))
-              .dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS))
+              .groupBy(F.col(doc_id).alias("doc_id")).agg(F.max(label).alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS))
     texts = (docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
              .where(F.length("text") <= SAMPLE_CHARS))
-    sample = texts.join(F.broadcast(chosen), "doc_id").select("text", "label").dropDuplicates(["text"])
+    sample = texts.join(F.broadcast(chosen), "doc_id").groupBy("text").agg(F.max("label").alias("label")).orderBy("text")
     texts, toxic = [], []
     for row in sample.toLocalIterator():
         texts.append(row["text"].encode())
