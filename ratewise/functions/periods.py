@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import calendar
 import datetime as dt
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-
 def as_date(value: dt.date | dt.datetime | str) -> dt.date:
     """A date from a date, a datetime or text in ``yyyy-MM-dd`` / ``yyyyMMdd``."""
     if isinstance(value, dt.datetime):
@@ -30,6 +30,13 @@ def as_date(value: dt.date | dt.datetime | str) -> dt.date:
     raise ValueError(f"not a valid date: {value!r}")
 
 
+def as_minute(text: str) -> dt.datetime:
+    """A time written exactly as ``yyyyMMddHHmm``, without a zone; impossible ones are refused."""
+    if not re.fullmatch("[0-9]{12}", text):
+        raise ValueError(f"not written as yyyyMMddHHmm: {text!r}")
+    return dt.datetime.strptime(text, "%Y%m%d%H%M")
+
+
 def as_utc_timestamp(value: dt.datetime | dt.date | str) -> dt.datetime:
     """A zone-aware UTC datetime; naive input and ``Z`` suffixes mean UTC."""
     if isinstance(value, str):

@@ -22,7 +22,9 @@ bounded by the number of rates or identifier names.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import string
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.functions.periods import hour_steps
@@ -364,3 +366,61 @@ def account_period_change(summary: DataFrame) -> DataFrame:
         prev_units.alias("previous_units"), prev_money.alias("previous_money"),
         (units - prev_units).cast("decimal(29,8)").alias("units_change"),
         (money - prev_money).cast("decimal(29,4)").alias("money_change"))
+
+
+# ---------------------------------------------------------------- period checks
+
+def allocate_shared_charges(summary: DataFrame, shared_account: str) -> DataFrame:
+    """``rate_code, account_code, own_money, allocated_money`` of one period's summary rows.
+
+    Per rate code, the shared account's money is divided among the other
+    accounts with positive money, in proportion to it. Shares are rounded down
+    to four decimals. The ten-thousandths left over go to the largest cut-off
+    remainders, of equal ones to the first account codes, so nothing is lost.
+    """
+    own = (summary.groupBy("rate_code", "account_code")
+           .agg(F.coalesce(F.sum("money_value"), F.lit(0)).cast("decimal(28,4)").alias("own_money")))
+    unit = (F.col("own_money") * 10_000).cast("decimal(19,0)")
+    is_shared = F.col("account_code") == shared_account
+    per_rate = own.groupBy("rate_code").agg(
+        F.coalesce(F.sum(F.when(is_shared & (unit > 0), unit)), F.lit(0)).cast("decimal(19,0)").alias("shared"),
+        F.coalesce(F.sum(F.when(~is_shared & (unit > 0), unit)), F.lit(0)).cast("decimal(19,0)").alias("total"))
+    takes = ~is_shared & (unit > 0) & (F.col("shared") > 0)
+    rows = (own.join(per_rate, "rate_code").withColumn("takes", takes)
+            .withColumn("product", F.when(F.col("takes"), F.col("shared") * unit))
+            .withColumn("share", F.expr("product div total")).withColumn("cut", F.expr("product % total")))
+    by_rate = Window.partitionBy("rate_code")
+    left_over = F.col("shared") - F.sum("share").over(by_rate)
+    turn = F.row_number().over(by_rate.orderBy(F.desc_nulls_last("cut"), "account_code"))
+    units = (F.when(F.col("takes"), F.col("share") + (turn <= left_over).cast("int"))
+             .when(is_shared & (F.col("total") > 0), -F.col("shared")).otherwise(0))
+    return rows.select("rate_code", "account_code", "own_money",
+                       (units.cast("decimal(24,0)") / 10_000).cast("decimal(28,4)").alias("allocated_money"))
+
+
+def audit_billing_period(summary: DataFrame) -> DataFrame:
+    """Doubtful charges of one period's summary rows, one row per charge and kind.
+
+    Kinds: ``repeated_charge`` (equal rows), ``missing_price`` (no rate or
+    money), ``wrong_money`` (a ten-thousandth or more beside units times rate) and
+    ``split_account`` (codes that differ only in the case of A to Z).
+    """
+    charges = summary.groupBy(*summary.columns).agg(F.count("*").alias("n_rows"))
+    difference = F.abs(F.col("money_value") - F.col("resource_units") * F.col("rate_value"))
+    kinds = F.array_compact(F.array(
+        F.when(F.col("n_rows") > 1, "repeated_charge"),
+        F.when(F.col("rate_value").isNull() | F.col("money_value").isNull(), "missing_price"),
+        F.when(difference >= F.lit("0.0001").cast("decimal(5,4)"), "wrong_money")))
+    money = F.col("money_value").cast("decimal(28,4)").alias("money_value")
+    found = charges.select(F.explode(kinds).alias("kind"), "account_code", "load_id", "rate_code", "usage_start", "n_rows", money)
+    folded = F.translate("account_code", string.ascii_uppercase, string.ascii_lowercase)
+    accounts = (summary.groupBy("account_code").agg(F.count("*").alias("n_rows"), F.sum("money_value").alias("money_value"))
+                .withColumn("spellings", F.count("*").over(Window.partitionBy(folded))).where("spellings > 1"))
+    split = accounts.select(F.lit("split_account").alias("kind"), "account_code", "n_rows", money)
+    return found.unionByName(split, allowMissingColumns=True)
+
+
+def current_detail(detail: DataFrame) -> DataFrame:
+    """The row of the latest load for each detail line, all values from that one row."""
+    newest = F.max_by(F.struct(*detail.columns), "load_id").alias("newest")
+    return detail.groupBy("detail_uid", "detail_line").agg(newest).select("newest.*")

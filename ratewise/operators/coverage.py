@@ -12,13 +12,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.functions.messages import message_for
-from ratewise.functions.paths import DEFAULT_ROOT, day_file, feed_dir, feed_dir_parts
+from ratewise.functions.paths import DEFAULT_ROOT, area_parts, day_file, feed_dir, feed_dir_parts
 from ratewise.functions.periods import as_date, as_utc_timestamp, day_sequence, slot_sequence
-from ratewise.functions.text import csv_field_text, has_field, has_fields, unquote_field
+from ratewise.functions.text import csv_field_text, has_field, has_fields, strip_one_cr, unquote_field
 from ratewise.operators.common import hosts, per_host, typed_null, with_columns_once
 
 REQUIRED_FIELDS = ("ActionInProgress", "NetworkZone", "TemplateName")
@@ -186,8 +186,6 @@ def feed_daily_volume(inventory: DataFrame, records: DataFrame, required=REQUIRE
                       root: str = DEFAULT_ROOT) -> DataFrame:
     """Size, lines, distinct lines, unreadable and incomplete records per
     listed daily usage file; an empty file gives zeros."""
-    from ratewise.functions.paths import area_parts
-
     parts = area_parts(F.col("path"), "collector", root)
     files = (inventory.where(~F.col("is_dir"))
              .select("path", parts["host"].alias("host"), parts["process"].alias("process"),
@@ -299,3 +297,35 @@ def feed_hour_profile(records: DataFrame) -> DataFrame:
     return (grid.join(hits, [*FEED_KEYS, "slot"], "left")
             .select(*FEED_KEYS, "slot", with_hits.alias("days_with_records"), "days_observed",
                     (with_hits / F.col("days_observed")).cast("double").alias("share")))
+
+
+def feed_outages(missing: DataFrame, as_of) -> DataFrame:
+    """Unbroken runs of missing feed-hours (rows of :func:`missing_hours`), also across midnight.
+
+    ``is_open`` says that a run reaches as_of's hour, the last one checked. A
+    feed has 24 hours a day at most, so ordering them per feed stays small.
+    """
+    hour = F.unix_date("log_date") * 24 + F.substring("slot", 1, 2).cast("int")
+    # Within a run, hours and their ranks grow together.
+    run = hour - F.row_number().over(Window.partitionBy(*FEED_KEYS).orderBy(hour))
+    runs = (missing.select(*FEED_KEYS, hour.alias("hour"), run.alias("run")).groupBy(*FEED_KEYS, "run")
+            .agg(F.min("hour").alias("first"), F.max("hour").alias("last"), F.count("*").alias("n_hours")))
+    at = lambda column: F.expr(f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + make_dt_interval(0, {column})")
+    now = int(as_utc_timestamp(as_of).timestamp()) // 3600
+    return runs.select(*FEED_KEYS, at("first").alias("first_hour"), at("last").alias("last_hour"), "n_hours",
+                       (F.col("last") == now).alias("is_open"))
+
+
+def backfill_records(missing: DataFrame, upload_lines: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
+    """``host, process, feed, log_date, slot, raw``: lines of the upload area for missing feed-hours.
+
+    A feed's day lies there under the job ``consolidation_<process>``. A line
+    fills a gap if its start time is the missing slot, whatever date it carries.
+    """
+    parts = area_parts(F.col("path"), "upload", root)
+    located = (upload_lines.select(parts["host"].alias("host"), parts["process"].alias("job"), parts["feed"].alias("feed"),
+                                   parts["log_date"].alias("log_date"), F.col("raw").alias("line"), strip_one_cr(F.col("raw")).alias("raw"))
+               .where(F.col("job").startswith("consolidation_") & F.col("log_date").isNotNull())
+               .withColumn("process", F.expr("substring(job, 15)")))
+    return (with_start_time(located).select(*FEED_KEYS, "log_date", F.col("start_time").alias("slot"), F.col("line").alias("raw"))
+            .join(missing, SLOT_KEYS).select(*SLOT_KEYS, "raw"))

@@ -8,11 +8,13 @@ rejected whole, so that no part of it is charged.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.functions.periods import parse_date_strict
-from ratewise.functions.text import split_csv_fields, strip_one_cr
+from ratewise.functions.text import csv_field_text, split_csv_fields, strip_one_cr, unquote_field
 from ratewise.operators.billing import resolve_identifiers
 from ratewise.operators.common import with_columns_once
 
@@ -101,3 +103,30 @@ def metered_vs_rated(records: DataFrame, detail: DataFrame, idents: DataFrame, n
     zero = F.lit(0).cast("bigint")
     return metered.join(rated, keys, "full_outer").select(
         *keys, *[F.coalesce(c, zero).alias(c) for c in ("n_records", "n_detail_lines")])
+
+
+def with_start(parsed: DataFrame) -> DataFrame:
+    """Valid records of :func:`parse_records` plus ``start`` in seconds since 1970, null
+    unless the record's time is a real ``HH:MM:SS``."""
+    time = unquote_field(csv_field_text(strip_one_cr(F.col("raw")), 3))
+    read = with_columns_once(parsed.where(F.col("reason").isNull()), {"time": time})
+    of_day = (F.substring("time", 1, 2).try_cast("int") * 3600 + F.substring("time", 4, 2).try_cast("int") * 60
+              + F.substring("time", 7, 2).try_cast("int"))
+    real = F.col("time").rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z")
+    return read.withColumn("start", F.when(real, F.unix_date("usage_date").cast("bigint") * 86_400 + of_day)).drop("time")
+
+
+def hourly_demand(started: DataFrame, first: dt.datetime, last: dt.datetime) -> DataFrame:
+    """Units and carrying records per resource for every hour from ``first`` to ``last``, those without usage included."""
+    zero = int(first.replace(tzinfo=dt.timezone.utc).timestamp())
+    hours = int((last - first).total_seconds()) // 3600
+    hour = F.floor((F.col("start") - zero) / 3600).cast("int")
+    line = F.unhex(F.sha2(strip_one_cr(F.col("raw")), 256)).alias("line")
+    records = started.select("path", line, hour.alias("usage_date"), F.lit(None).cast("string").alias("project"), "resources")
+    used = meter_usage(records.where(F.col("usage_date").between(0, hours)).distinct()).withColumnRenamed("usage_date", "hour")
+    used = used.drop("project")
+    grid = used.select("resource").distinct().select("resource", F.explode(F.sequence(F.lit(0), F.lit(hours))).alias("hour"))
+    at = F.lit(first).cast("timestamp_ntz") + F.expr("make_dt_interval(0, hour)")
+    return grid.join(used, ["resource", "hour"], "left").select(
+        at.alias("hour_ts"), "resource", F.coalesce("units", F.lit(0)).cast("decimal(28,6)").alias("units"),
+        F.coalesce("n_records", F.lit(0)).cast("bigint").alias("n_records"))

@@ -169,3 +169,34 @@ def month_end_run(spark: SparkSession, tables_dir: str, as_of=MONTH_END, pattern
     return stored.groupBy("outcome").agg(
         F.count(F.lit(1)).alias("n_accounts"), F.sum("n_extract_rows").alias("n_extract_rows"),
         F.sum("money_value").cast("decimal(28,4)").alias("money_value"))
+
+
+def allocate_shared_charges(spark: SparkSession, tables_dir: str, as_of=MONTH_END,
+                            shared_account: str = "SHARED_PLATFORM_OPS") -> DataFrame:
+    """Last month's money of the shared account, charged back to the accounts that use the same rates."""
+    return B.allocate_shared_charges(period_summary(spark, tables_dir, as_of), shared_account)
+
+
+def audit_billing_period(spark: SparkSession, tables_dir: str, as_of=MONTH_END) -> DataFrame:
+    """Last month's charges that were loaded twice, lack a price or don't add up, and split accounts."""
+    return B.audit_billing_period(period_summary(spark, tables_dir, as_of))
+
+
+def consolidate_detail_loads(spark: SparkSession, tables_dir: str, detail_table: str | None = None,
+                             idents_table: str | None = None) -> DataFrame:
+    """The current version of every detail line, with the number of its identifiers.
+
+    The lines and the identifier rows of their loads replace two tables (default:
+    in the session's warehouse folder), from which reloads can't multiply an extract.
+    """
+    keys = ["load_id", "detail_uid", "detail_line"]
+    detail_table = detail_table or warehouse_location(spark, "current_detail")
+    idents_table = idents_table or warehouse_location(spark, "current_idents")
+    B.current_detail(read_table(spark, tables_dir, "usage_detail")).write.mode("overwrite").parquet(detail_table)
+    current = spark.read.parquet(detail_table)
+    (read_table(spark, tables_dir, "detail_idents").join(current.select(*keys), keys, "left_semi")
+     .write.mode("overwrite").parquet(idents_table))
+    counts = spark.read.parquet(idents_table).groupBy(*keys).agg(F.count("*").alias("n_identifiers"))
+    return current.join(counts, keys, "left").select(
+        "load_id", "detail_uid", "detail_line", "account_code", "usage_start", "usage_end", "rate_code", "resource_units",
+        "money_value", "accounting_start", "accounting_end", F.coalesce("n_identifiers", F.lit(0)).cast("bigint").alias("n_identifiers"))

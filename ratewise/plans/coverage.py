@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ratewise.functions.paths import day_file, feed_dir
 from ratewise.functions.periods import as_date, as_utc_timestamp
 from ratewise.operators import coverage as C
 from ratewise.sources.records import scan_providers as parse_providers
 from ratewise.sources.records import scan_usage_records as parse_usage_lines
-from ratewise.sinks.stores import materialize
+from ratewise.session import warehouse_location
+from ratewise.sinks.stores import materialize, write_lines_by_day
 from ratewise.sources.tables import day_lines, read_table
 
 HOURLY_AS_OF = "2024-01-31T14:30:00Z"
@@ -101,3 +104,22 @@ def feed_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each collector feed's days on which each hour has a record,
     over all usage lines; tells hours a feed always skips from one-off gaps."""
     return C.feed_hour_profile(_records(spark, tables_dir))
+
+
+def feed_outages(spark: SparkSession, tables_dir: str, as_of=HOURLY_AS_OF) -> DataFrame:
+    """Outages of collector feeds in the month to as_of: from when to when, and whether they last."""
+    return C.feed_outages(missing_hours(spark, tables_dir, as_of), as_of)
+
+
+def backfill_missing_hours(spark: SparkSession, tables_dir: str, as_of=HOURLY_AS_OF, store: str | None = None) -> DataFrame:
+    """Upload-area records for the hours that collector feeds lack.
+
+    The collector's lines and the added ones are stored together by day in
+    ``store`` (default: in the session's warehouse folder), where the audits can
+    read them. A rerun replaces the days, so no line is added twice.
+    """
+    added = materialize(C.backfill_records(missing_hours(spark, tables_dir, as_of), read_table(spark, tables_dir, "upload_lines")))
+    path = day_file(feed_dir(F.col("host"), "collector", F.col("process"), F.col("feed")), F.col("log_date"))
+    whole = read_table(spark, tables_dir, "usage_lines").select("path", "raw").union(added.select(path, "raw"))
+    write_lines_by_day(whole, store or warehouse_location(spark, "usage_by_day"))
+    return added

@@ -72,3 +72,8 @@ def audit_job_logs(spark: SparkSession, tables_dir: str, as_of=JOB_LOG_AS_OF,
     return J.audit_job_logs(read_table(spark, tables_dir, "job_definitions"),
                             read_table(spark, tables_dir, "job_logs"),
                             read_table(spark, tables_dir, "file_inventory"), as_of, max_age, namespace)
+
+
+def recurring_job_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Job errors by pattern, with the jobs and hosts they hit and since when."""
+    return J.recurring_errors(job_error_messages(spark, tables_dir), read_table(spark, tables_dir, "file_inventory"))
