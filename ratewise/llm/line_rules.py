@@ -23,7 +23,7 @@ MOST_REPEATED = 20
 # Share of a text's words that its failing lines may hold.
 MOST_LOST = 0.5
 
-RULES = ("boilerplate", "navigation", "symbols", "capitals", "no_end_mark")
+RULES = ("boilerplate", "navigation", "symbols", "capitals", "no_marks")
 
 _SPACE = b" \t\n\r\x0b\x0c"
 _SPACE_AND_CONTINUATIONS = _SPACE + bytes(range(0x80, 0xC0))
@@ -31,6 +31,7 @@ _CAPITALS = bytes(range(65, 91))
 _LETTERS = _CAPITALS + bytes(range(97, 123))
 # Marks that end a sentence, quotes and brackets that may follow them, and the colon or comma of a broken line.
 _END_MARKS = tuple(mark.encode() for mark in ".!?:;,\"')]}…”’»。！？：；」』）।؟۔")
+_SENTENCE_ENDS = tuple(mark.encode() for mark in ".!?。！？")
 _SEPARATORS = frozenset(mark.encode() for mark in ("|", ">", "»", "›", "•", "·", "/", "→"))
 # Phrases of page furniture. A line fails if it has one and is short: prose may mention them.
 _FURNITURE = re.compile(
@@ -39,7 +40,7 @@ _FURNITURE = re.compile(
     rb"|click here|read more|sign (?:in|up)\b|log ?in\b|subscribe (?:to|now)|newsletter|share (?:this|on)\b|follow us"
     rb"|back to top|page not found|add to (?:cart|basket)", re.IGNORECASE)
 _FURNITURE_WORDS = 25
-_UNENDED_WORDS = 4
+_UNMARKED_WORDS = 4
 
 
 def failed_rule(line: bytes, words: list[bytes]) -> str | None:
@@ -49,7 +50,7 @@ def failed_rule(line: bytes, words: list[bytes]) -> str | None:
     - ``navigation``: at least two words, a quarter or more of all, are separators such as ``|``;
     - ``symbols``: more than one of ``# * $ % & | < >`` for each three words, at least three;
     - ``capitals``: five words or more whose Latin letters are capitals by four fifths;
-    - ``no_end_mark``: four words or more without a mark behind the last.
+    - ``no_marks``: four words or more, with a mark behind neither the last word nor a sentence before it.
     """
     n = len(words)
     if n <= _FURNITURE_WORDS and _FURNITURE.search(line):
@@ -64,8 +65,9 @@ def failed_rule(line: bytes, words: list[bytes]) -> str | None:
         letters = len(line) - len(line.translate(None, _LETTERS))
         if 5 * (len(line) - len(line.translate(None, _CAPITALS))) >= 4 * letters > 0:
             return "capitals"
-    if n >= _UNENDED_WORDS and not words[-1].endswith(_END_MARKS):
-        return "no_end_mark"
+    # Prose that breaks off has ended a sentence before.
+    if n >= _UNMARKED_WORDS and not words[-1].endswith(_END_MARKS) and not any(w.endswith(_SENTENCE_ENDS) for w in words):
+        return "no_marks"
     return None
 
 

@@ -141,7 +141,8 @@ def test_repeated_words_match_brute_force():
     ("Home | News | Sport | Weather | Contact", "navigation"),
     ("buy*** now### only%%% today&&& here", "symbols"),
     ("THIS OFFER ENDS VERY SOON, SO HURRY!", "capitals"),
-    ("our products and more information", "no_end_mark"),
+    ("our products and more information", "no_marks"),
+    ("The boat left at dawn. Nobody on the pier", None),
     ("A heading", None),
     ("She said that no page of the old book had ever mentioned the harbour.", None),
     ("Das kostet 5 $ (mit Versand)", None),
