@@ -66,7 +66,9 @@ def write_collected(manifest: DataFrame, store: str, lines: DataFrame) -> None:
 
 def with_writers(files: DataFrame, keys: list[str]) -> DataFrame:
     """``files`` plus how many tasks should write the partition (``keys``) that each
-    belongs to, by the listed ``length`` of all its files."""
+    belongs to, by the listed ``length`` of all its files; one if they have none."""
+    if "length" not in files.columns:
+        return files.withColumn("_writers", F.lit(1))
     size = F.sum("length").over(Window.partitionBy(*keys))
     return files.withColumn("_writers", F.greatest(F.lit(1), F.ceil(size / WRITER_BYTES)))
 
@@ -119,9 +121,9 @@ def replace_records(records: DataFrame, manifest: DataFrame, store: str) -> Data
     such a file leaves a row that is no line.
     """
     keys = ["host", "process", "feed", "log_date"]
-    files = with_writers(manifest.select(*keys, F.col("source_path").alias("path"), "length").distinct(), keys)
+    files = with_writers(manifest.withColumnRenamed("source_path", "path").dropDuplicates([*keys, "path"]), keys)
     content = records.select("path", "raw", F.lit(True).alias("is_line"))
-    stored = spread_over_writers(files.join(content, "path", "left").select(
+    stored = spread_over_writers(files.select("path", "_writers", *keys).join(content, "path", "left").select(
         "raw", F.coalesce("is_line", F.lit(False)).alias("is_line"), "_writers", *keys), keys)
     stored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(store)
     return records.sparkSession.read.schema(stored.schema).parquet(store).where("is_line").select(*keys, "raw")
