@@ -233,6 +233,35 @@ def test_neighbours_reach_recall_and_order(spark):
     assert len(found) == 100 and hits >= 90
 
 
+def test_clustered_vectors_are_mostly_skipped():
+    rng = np.random.default_rng(11)
+    vectors = np.repeat(rng.standard_normal((200, 32)), 50, axis=0) + 0.2 * rng.standard_normal((10_000, 32))
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    points = unit @ rng.standard_normal((32, neighbours.PROJECTIONS))
+    cell = neighbours.Cell(np.arange(len(vectors)), vectors, points)
+    ratio, asked, hits = neighbours.stopping_ratio(), range(0, 10_000, 50), 0
+    for q in asked:
+        found = cell.nearest(vectors[q], points[q], 6, ratio, 2.0)
+        hits += len({i for _, i in found} & set(np.argsort(-(unit @ unit[q]))[:6].tolist()))
+    assert hits >= 0.9 * 6 * len(asked)
+    assert cell.verified < 0.05 * len(vectors) * len(asked)
+
+
+def test_cells_hold_and_bound_their_points():
+    rng = np.random.default_rng(12)
+    points = np.concatenate([rng.standard_normal((500, 3)), np.zeros((300, 3))])
+    tree = neighbours.KdTree(points, 50)
+    leaves = tree.leaf_of(points)
+    used = np.unique(leaves)
+    assert all((leaves == leaf).sum() <= 50 or not np.ptp(points[leaves == leaf]) for leaf in used)
+    tree.bound(used, *(np.array([f(points[leaves == leaf], axis=0) for leaf in used]) for f in (np.min, np.max)))
+    touched = dict(tree.touched(points, np.full(len(points), 0.4)))
+    for q in range(0, 800, 37):
+        near = np.linalg.norm(points - points[q], axis=1) <= 0.4
+        assert all(q in touched[leaf] for leaf in np.unique(leaves[near]))
+    assert sum(map(len, touched.values())) < 0.7 * len(used) * len(points)
+
+
 def test_repeated_rows_leave_room_for_neighbours(spark):
     rng = np.random.default_rng(10)
     rows = [(i, v.tolist()) for i, v in enumerate(rng.standard_normal((30, 8)))]
