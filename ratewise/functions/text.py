@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import re
+from collections.abc import Iterable
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -97,3 +100,18 @@ def export_text(col: Column, data_type: str, null_text: str = "None") -> Column:
     else:
         text = col.cast("string")
     return F.coalesce(text, F.lit(null_text))
+
+
+def any_of(names: Iterable[str]) -> str:
+    """A pattern that finds any of ``names`` anywhere in a text.
+
+    Names share their common beginnings, so that a place in the text is compared
+    with few of them, however many there are. A name that begins with another
+    one adds nothing.
+    """
+    names = sorted(set(names))
+    shared = os.path.commonprefix(names)
+    if shared in names:
+        return re.escape(shared)
+    branches = groupby((name[len(shared):] for name in names), key=lambda rest: rest[0])
+    return f"{re.escape(shared)}(?:{'|'.join(any_of(rests) for _, rests in branches)})"

@@ -83,6 +83,13 @@ def with_match_keys(df: DataFrame) -> DataFrame:
                            "usage_end_date": F.to_date("usage_end")})
 
 
+def matchable_detail(detail: DataFrame) -> DataFrame:
+    """Detail rows with trimmed codes and match keys, as a stored table of them has them already."""
+    if set(MATCH_KEYS) <= set(detail.columns):
+        return detail
+    return with_match_keys(normalize_detail(detail))
+
+
 # ---------------------------------------------------------------- summary side
 
 def span_bounds() -> tuple[Column, Column]:
@@ -158,7 +165,7 @@ def match_summary_detail(summary: DataFrame, detail: DataFrame) -> DataFrame:
     which is why totals are never taken from this join.
     """
     s = with_match_keys(normalize_summary(summary))
-    d = (with_match_keys(normalize_detail(detail))
+    d = (matchable_detail(detail)
          .select(*MATCH_KEYS, F.col("load_id").alias("detail_load_id"), "detail_uid", "detail_line",
                  F.col("usage_start").alias("detail_usage_start"),
                  F.col("resource_units").alias("detail_units"), F.col("money_value").alias("detail_money")))
@@ -178,7 +185,7 @@ def last_detail_line(summary: DataFrame, detail: DataFrame) -> DataFrame:
     first, last = (summary.agg(f("accounting_start")).scalar() for f in (F.min, F.max))
     detail = detail.where(F.col("accounting_start").between(first, last))
     keys = with_match_keys(summary).select(*PERIOD_KEYS, *MATCH_KEYS).distinct()
-    lines = with_match_keys(normalize_detail(detail)).select(*MATCH_KEYS, *LINE_KEYS)
+    lines = matchable_detail(detail).select(*MATCH_KEYS, *LINE_KEYS)
     return (keys.join(lines, MATCH_KEYS, "inner")
             .groupBy(*ACCOUNT_KEYS, "detail_uid")
             .agg(F.max("detail_line").alias("detail_line")))

@@ -7,13 +7,13 @@ stage with no shuffle of the lines, and its plan grows with the dates only.
 
 from __future__ import annotations
 
-import re
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.functions.paths import DEFAULT_ROOT, area_parts, day_of_file_name, name_of
+from ratewise.functions.text import any_of
 from ratewise.operators.common import with_columns_once
 
 PROD_TYPE = "prod"
@@ -32,7 +32,7 @@ def prod_patterns(entries: DataFrame) -> dict[date, str]:
     """Per go-live date, a pattern that finds any name of the prod-group entries of that date."""
     named = entries.where((F.col("type") == PROD_TYPE) & F.col("go_live").isNotNull() & F.col("name").isNotNull())
     dates = named.groupBy("go_live").agg(F.sort_array(F.collect_set("name")).alias("names")).orderBy("go_live")
-    return {row["go_live"]: "|".join(map(re.escape, row["names"])) for row in dates.collect()}
+    return {row["go_live"]: any_of(row["names"]) for row in dates.collect()}
 
 
 def route_records(lines: DataFrame, entries: DataFrame) -> DataFrame:

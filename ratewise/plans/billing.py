@@ -17,8 +17,9 @@ EXPORT_ORDER = ["year", "period", "account_code", "usage_start_date", "usage_end
                 "identifiers"]
 
 
-def _tables(spark: SparkSession, tables_dir: str):
-    return (read_table(spark, tables_dir, "usage_summary"), read_table(spark, tables_dir, "usage_detail"),
+def _tables(spark: SparkSession, tables_dir: str, detail_table: str | None = None):
+    detail = spark.table(detail_table) if detail_table else read_table(spark, tables_dir, "usage_detail")
+    return (read_table(spark, tables_dir, "usage_summary"), detail,
             read_table(spark, tables_dir, "detail_idents"), read_table(spark, tables_dir, "ident_names"))
 
 
@@ -76,20 +77,22 @@ def _export_location(spark: SparkSession, as_of) -> str:
     return warehouse_location(spark, f"extract-{year}-{period:02}.csv")
 
 
-def _extract_rows(spark: SparkSession, tables_dir: str, as_of, pattern: str | None) -> DataFrame:
-    summary, detail, idents, names = _tables(spark, tables_dir)
+def _extract_rows(spark: SparkSession, tables_dir: str, as_of, pattern: str | None, detail_table: str | None = None) -> DataFrame:
+    summary, detail, idents, names = _tables(spark, tables_dir, detail_table)
     return B.billing_extract_rows(B.select_billing_period(summary, *previous_period(as_of)), detail, idents, names, pattern)
 
 
 def billing_extract(spark: SparkSession, tables_dir: str, as_of=MONTH_END, pattern: str | None = "%eu-prod%",
-                    output_path: str | None = None) -> DataFrame:
+                    output_path: str | None = None, detail_table: str | None = None) -> DataFrame:
     """Month-end billing extract of the period before as_of's month.
 
     The rows are also written to ``output_path`` as the export file (overwriting
     it), ordered by period, account and usage dates. It defaults to the
-    session's warehouse folder.
+    session's warehouse folder. ``detail_table`` names a table that
+    ``ratewise.sinks.stores.write_detail_by_match`` wrote, to read instead of
+    ``usage_detail`` without shuffling it.
     """
-    rows = materialize(_extract_rows(spark, tables_dir, as_of, pattern))
+    rows = materialize(_extract_rows(spark, tables_dir, as_of, pattern, detail_table))
     write_text_file(spark, export_lines(rows, EXPORT_ORDER), output_path or _export_location(spark, as_of))
     return rows
 
@@ -150,14 +153,15 @@ def account_period_change(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def month_end_run(spark: SparkSession, tables_dir: str, as_of=MONTH_END, pattern: str = "%eu-prod%",
-                  export: str | None = None, accounts_table: str | None = None) -> DataFrame:
+                  export: str | None = None, accounts_table: str | None = None,
+                  detail_table: str | None = None) -> DataFrame:
     """Scheduled month-end job: accounts and money per outcome of the extract.
 
     Writes the export file, and every account of the period with its outcome
     to ``accounts_table``. A rerun for the period replaces both. They default
-    to the session's warehouse folder.
+    to the session's warehouse folder. ``detail_table`` is as in :func:`billing_extract`.
     """
-    summary, detail, idents, names = _tables(spark, tables_dir)
+    summary, detail, idents, names = _tables(spark, tables_dir, detail_table)
     year, period = previous_period(as_of)
     summary = B.select_billing_period(summary, year, period)
     core = materialize(B.extract_core(summary, detail, idents, names))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratewise.functions.paths import day_of_file_name
+from ratewise.operators.billing import MATCH_KEYS, matchable_detail
 from ratewise.session import checkpoint_root
 
 ROUTES = ("prod", "non_prod")
@@ -96,6 +97,21 @@ def write_lines_by_day(lines: DataFrame, store: str) -> None:
     write_partitions(lines.select("path", "raw", day.alias("log_date")), store, ["log_date"])
 
 
+def write_detail_by_match(detail: DataFrame, table: str, buckets: int | None = None) -> None:
+    """Replace ``table`` of the session's catalog by ``detail`` (rated detail lines), ready to meet summary rows.
+
+    The lines are bucketed by the keys that both sides share, so each monthly run
+    shuffles summary rows only. Within a bucket they are sorted by accounting
+    month, and runs skip the row groups of other months. ``buckets`` defaults to
+    the session's number of shuffle partitions.
+    """
+    buckets = buckets or int(detail.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    months_first = sorted(MATCH_KEYS, key=lambda key: not key.startswith("accounting"))
+    # One task for each bucket, so that a bucket is one file.
+    (matchable_detail(detail).repartition(buckets, *MATCH_KEYS).write.mode("overwrite").format("parquet")
+     .bucketBy(buckets, *MATCH_KEYS).sortBy(*months_first).saveAsTable(table))
+
+
 def stored_batches(spark: SparkSession, table: str, schema: StructType, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """All rows that :func:`add_batch` stored in ``table``, with their ``batch``."""
     whole = StructType(list(schema)).add("batch", "long")
