@@ -9,15 +9,18 @@ executor costs one stage at most.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.llm import decontamination, near_duplicates, packing, pii, toxicity
-from ratewise.llm.tokens import tokenizer_path
+from ratewise.llm.tokens import tokenizer_path, with_token_counts
 from ratewise.session import discard_scratch, scratch_location
 
+BUDGET_COLUMN = "_tokens_of_text"
+
 
 def _with_rest(docs: DataFrame) -> DataFrame:
     """``text`` and, as ``rest``, all other columns, so that none clashes with what an operator adds."""
@@ -69,18 +72,51 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The packed sequences of the ``documents`` table in ``sf_dir``.
+def _written(spark: SparkSession, docs: DataFrame, sf_dir: str, stages: list) -> Iterator[tuple[str, str]]:
+    """The name of each stage and the folder that holds what it keeps.
 
-    A stage's copy of the documents goes as soon as the next stage is written.
+    A stage's folder goes as soon as the next stage is written.
     """
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     earlier = None
-    for name, stage in STAGES:
+    for name, stage in stages:
         written = scratch_location(spark, f"corpus-{name}")
         stage(spark, docs, sf_dir).write.parquet(written)
         docs = spark.read.parquet(written)
         if earlier:
             discard_scratch(spark, earlier)
         earlier = written
-    return docs
+        yield name, written
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The packed sequences of the ``documents`` table in ``sf_dir``."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    *_, (_, packed) = _written(spark, docs, sf_dir, STAGES)
+    return spark.read.parquet(packed)
+
+
+def token_budget(spark: SparkSession, sf_dir: str, by: tuple[str, ...] = ("source", "lang")) -> DataFrame:
+    """``step, stage, n_documents, n_tokens`` and the columns ``by``: what each stage keeps of every kind of document.
+
+    Step 0 is the ``documents`` table itself. Packing is left out, as it keeps all
+    tokens. A kind of which a stage keeps nothing has no row for it. Tokens are
+    counted for the raw texts, and again once personal data is masked; in
+    between, documents only go.
+    """
+    def count(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        return with_token_counts(docs, tokenizer_path("byte_bpe_50k.json"), BUDGET_COLUMN)
+
+    def mask_and_count(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        return count(spark, mask_personal_data(spark, docs, sf_dir), sf_dir)
+
+    recounted = {"personal_data": mask_and_count}
+    stages = [("documents", count)] + [(name, recounted.get(name, stage)) for name, stage in STAGES[:-1]]
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    budgets = []
+    for step, (name, written) in enumerate(_written(spark, docs, sf_dir, stages)):
+        kept = spark.read.parquet(written).groupBy(*by).agg(
+            F.count("*").alias("n_documents"), F.sum(BUDGET_COLUMN).alias("n_tokens"))
+        # Computed now, because the stage's folder goes.
+        budgets.append(kept.select(F.lit(step).alias("step"), F.lit(name).alias("stage"), *by, "n_documents", "n_tokens").checkpoint())
+    discard_scratch(spark, written)
+    return reduce(DataFrame.union, budgets)

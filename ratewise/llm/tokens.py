@@ -6,10 +6,13 @@ import os
 import re
 import sys
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
 from pyspark import Broadcast
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from ratewise.llm.texts import with_text_columns
 
 # Known pieces per Python worker: about 200 MB when full.
 REMEMBERED = 1_000_000
@@ -114,3 +117,14 @@ def shared_definition(spark: SparkSession, path: str) -> Broadcast:
     """A tokenizer file (a few MB at most) for all executors, which need no copy of it."""
     with open(path, encoding="utf-8") as file:
         return spark.sparkContext.broadcast(file.read())
+
+
+def with_token_counts(docs: DataFrame, tokenizer: str, column: str, text: str = "text") -> DataFrame:
+    """``docs`` plus, as ``column``, the ids of each text and one that ends it. Null and empty texts have only that."""
+    definition = shared_definition(docs.sparkSession, tokenizer)
+
+    def setup() -> Callable[[list], list]:
+        encode = encoder(definition.value).encode
+        return lambda texts: [[len(encode(t.decode() if t else "")) // 4 + 1 for t in texts]]
+
+    return with_text_columns(docs, text, f"`{column}` bigint", setup)

@@ -9,6 +9,7 @@ import pytest
 
 import corpus_pipeline
 from ratewise.llm import pii
+from ratewise.llm.tokens import tokenizer_path
 from ratewise.session import scratch_location
 
 WORDS = "river stone market window garden letter winter music harbour bread copper candle forest ladder silver meadow".split()
@@ -65,6 +66,23 @@ def test_run_packs_what_all_stages_keep_and_leaves_one_folder(spark, tables):
     assert [f.partition("-")[2].partition("-")[0] for f in set(os.listdir(root)) - before if f.startswith("corpus-")] == ["packing"]
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no tokenizer files")
+def test_budget_counts_what_each_stage_keeps(spark, tables):
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
+    size = lambda text: len(tokenizer.encode(text or "", add_special_tokens=False).ids) + 1
+    texts = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{tables}/documents.parquet").collect()}
+    expected = []
+    for gone in (set(), set(range(0, 40, 2)), {200, 201, 205}, {202}):
+        texts = {i: t for i, t in texts.items() if i not in gone}
+        expected.append((len(texts), sum(map(size, texts.values()))))
+    texts[203] = texts[203].replace("ann.lee@example.org", "[email]")
+    expected.append((len(texts), sum(map(size, texts.values()))))
+    budget = corpus_pipeline.token_budget(spark, tables, by=("toxicity",)).orderBy("step").collect()
+    assert [r["stage"] for r in budget] == ["documents", "toxicity", "near_duplicates", "decontamination", "personal_data"]
+    assert [(r["n_documents"], r["n_tokens"]) for r in budget] == expected
+
+
 def test_other_numbers_are_no_personal_data():
     rng = random.Random(3)
     number = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
