@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from contextlib import nullcontext
+from types import SimpleNamespace
 
 import pytest
 
@@ -202,8 +204,12 @@ def test_failed_export_leaves_the_earlier_file(spark, scratch):
 def test_cluster_needs_shared_folders(spark, monkeypatch):
     monkeypatch.setattr(session, "_is_local", lambda _: False)
     assert session.warehouse_location(spark, "outbox").endswith("/ratewise/outbox")
-    default = spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:").rpartition("/")
-    monkeypatch.setattr(session.os, "getcwd", lambda: default[0])
-    monkeypatch.setattr(session.os.path, "join", lambda *parts: f"{default[0]}/{default[2]}")
+    default = spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:")
+    monkeypatch.setattr(session, "_default_warehouse", lambda: default)
+    assert session.warehouse_location(spark, "outbox").endswith("/ratewise/outbox")
+    # The file that marks the folder is gone again.
+    assert not [name for name in os.listdir(default) if name.startswith(".shared-")]
+    elsewhere = SimpleNamespace(name=f"{default}/file-of-another-machine")
+    monkeypatch.setattr(session.tempfile, "NamedTemporaryFile", lambda **_: nullcontext(elsewhere))
     with pytest.raises(ValueError, match="spark.sql.warehouse.dir"):
         session.warehouse_location(spark, "outbox")
