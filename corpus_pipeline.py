@@ -106,16 +106,15 @@ def token_budget(spark: SparkSession, sf_dir: str, by: tuple[str, ...] = ("sourc
     def count(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         return with_token_counts(docs, tokenizer_path("byte_bpe_50k.json"), BUDGET_COLUMN)
 
-    def mask_and_count(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-        return count(spark, mask_personal_data(spark, docs, sf_dir), sf_dir)
-
-    recounted = {"personal_data": mask_and_count}
-    stages = [("documents", count)] + [(name, recounted.get(name, stage)) for name, stage in STAGES[:-1]]
+    stages = [("documents", count), *STAGES[:-1]]
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     budgets = []
     for step, (name, written) in enumerate(_written(spark, docs, sf_dir, stages)):
-        kept = spark.read.parquet(written).groupBy(*by).agg(
-            F.count("*").alias("n_documents"), F.sum(BUDGET_COLUMN).alias("n_tokens"))
+        kept = spark.read.parquet(written)
+        if name == "personal_data":
+            # From the stored texts: while masking, each task would need a second Python worker.
+            kept = count(spark, kept, sf_dir)
+        kept = kept.groupBy(*by).agg(F.count("*").alias("n_documents"), F.sum(BUDGET_COLUMN).alias("n_tokens"))
         # Computed now, because the stage's folder goes.
         budgets.append(kept.select(F.lit(step).alias("step"), F.lit(name).alias("stage"), *by, "n_documents", "n_tokens").checkpoint())
     discard_scratch(spark, written)

@@ -83,6 +83,19 @@ def test_budget_counts_what_each_stage_keeps(spark, tables):
     assert [(r["n_documents"], r["n_tokens"]) for r in budget] == expected
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no tokenizer files")
+def test_budget_needs_one_python_worker_a_task(spark, tables, monkeypatch):
+    plans, count = [], corpus_pipeline.with_token_counts
+
+    def recorded(docs, *args):
+        plans.append(count(docs, *args)._jdf.queryExecution().analyzed().toString())
+        return count(docs, *args)
+
+    monkeypatch.setattr(corpus_pipeline, "with_token_counts", recorded)
+    corpus_pipeline.token_budget(spark, tables, by=("toxicity",))
+    assert [plan.count("MapInArrow") for plan in plans] == [1, 1]
+
+
 def test_other_numbers_are_no_personal_data():
     rng = random.Random(3)
     number = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
