@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from ratewise.llm.texts import slices
-from ratewise.llm.tokens import encoder, shared_definition
+from ratewise.llm.tokens import TOGETHER_BYTES, encoder, shared_definition
 
 CAPACITY = 1024
 # A block holds the pieces of about this many windows: enough for one spare
@@ -88,7 +88,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text
     limit = capacity // PIECES_PER_WINDOW
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(definition.value).encode
+        encode = encoder(definition.value).encode_all
         end = np.array([end_id], dtype="<u4").tobytes()
         next_window = TaskContext.get().partitionId() << 33
         names = [c.split()[0] for c in PACKED_COLUMNS.split(", ")]
@@ -113,9 +113,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text
                 full = []
 
         for batch in batches:
-            for part in slices(batch, "text"):
-                for key, value in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
-                    ids = encode(value or "") + end
+            for part in slices(batch, "text", TOGETHER_BYTES):
+                for key, ids in zip(part.column("doc_id").to_pylist(), encode(part.column("text"))):
+                    ids += end
                     total = len(ids) // 4
                     whole = total - total % capacity
                     for start in range(0, whole, capacity):

@@ -30,14 +30,14 @@ def alphanumeric_words(text: bytes) -> list[bytes]:
     return text.translate(_ALNUM).split()
 
 
-def slices(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
-    """Consecutive parts of a batch, each of one row or of at most ``SLICE_BYTES`` of text."""
+def slices(batch: pa.RecordBatch, text: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Consecutive parts of a batch, each of one row or of at most ``size`` bytes of text."""
     sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
     ends = np.cumsum(sizes, dtype=np.int64)
     start = 0
     while start < len(ends):
         before = ends[start - 1] if start else 0
-        end = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
+        end = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
         yield batch.slice(start, end - start)
         start = end
 

@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ratewise.llm.texts import slices
-from ratewise.llm.tokens import encoder, shared_definition
+from ratewise.llm.tokens import TOGETHER_BYTES, encoder, shared_definition
 
 BLOCK_BYTES = 4_000_000
 DICTIONARY_BYTES = 65_536
@@ -77,7 +77,7 @@ def write_token_store(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     schema = to_arrow_schema(StructType.fromDDL(BLOCK_COLUMNS))
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(definition.value).encode
+        encode = encoder(definition.value).encode_all
         compressor = zstandard.ZstdCompressor(
             level=3, dict_data=zstandard.ZstdCompressionDict(shared.value) if shared.value else None)
         end = np.array([end_id], dtype="<u4").tobytes()
@@ -91,9 +91,9 @@ def write_token_store(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
             return pa.RecordBatch.from_arrays([pa.array([v], type=f.type) for v, f in zip(row, schema)], schema=schema)
 
         for batch in batches:
-            for part in slices(batch, "text"):
-                for key, value in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
-                    tokens = encode(value or "") + end
+            for part in slices(batch, "text", TOGETHER_BYTES):
+                for key, tokens in zip(part.column("doc_id").to_pylist(), encode(part.column("text"))):
+                    tokens += end
                     frame = compressor.compress(_serialized(tokens, width))
                     ids.append(key)
                     counts.append(len(tokens) // 4)

@@ -4,22 +4,32 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import sys
 from array import array
 from collections.abc import Callable
 from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewise.llm.texts import with_text_columns
 
-# Known pieces per Python worker: about 200 MB when full.
+# Known pieces per Python worker: about 200 MB when full. Longer pieces are rare, and not kept.
 REMEMBERED = 1_000_000
-_MARKS = frozenset(",.;:!?")
+LONGEST = 64
+# Texts are encoded together up to so many bytes: the more, the more pieces they share.
+TOGETHER_BYTES = 8_000_000
 # Letters that no normalisation combines with their neighbours.
 _LETTERS = "".join(chr(c) for c in range(256) if chr(c).isalpha() and chr(c) not in "ªµº")
 _WORD = re.compile(f"[{_LETTERS}]+")
+_LATIN = frozenset(_LETTERS)
+# ASCII marks without the apostrophe, which can belong to a word.
+_MARKS = string.punctuation.replace("'", "")
+_LINE_ENDS = _LATIN.union(_MARKS)
 
 
 def _as_bytes(numbers: list[int]) -> bytes:
@@ -29,29 +39,37 @@ def _as_bytes(numbers: list[int]) -> bytes:
     return ids.tobytes()
 
 
-class _Irregular(Exception):
-    """A text holds a blank that is not followed by a word."""
-
-
 class _Pieces(dict):
-    """Ids of pieces that follow a blank; unknown ones are encoded when asked for.
+    """Ids of pieces that follow a blank, or of those that ``start`` a text or line.
 
-    A word with one mark behind it is not kept, but put together from both. This
-    holds for Latin letters, which no normalisation turns into anything else.
+    Unknown ones are encoded when asked for. A word with marks behind it, or two
+    words with a line's end between them, are not kept, but put together from their
+    parts. This holds for Latin letters, which no normalisation turns into anything else. White space
+    that follows a blank has no ids of its own: None.
     """
 
-    def __init__(self, encoder: Encoder):
+    def __init__(self, encoder: Encoder, start: bool):
         super().__init__()
-        self.encode = encoder.encode_piece
-        self.marks = {mark: encoder.encode_directly(mark) for mark in _MARKS}
-
-    def __missing__(self, piece: str) -> bytes:
-        if not piece or piece[0].isspace():
-            raise _Irregular
-        if piece[-1] in _MARKS and piece[-2:-1].isalpha() and piece[-2] < "\u0130":
-            return self[piece[:-1]] + self.marks[piece[-1]]
-        ids = self.encode(piece)
-        if len(self) < REMEMBERED:
+        self.encoder = encoder
+        self.before, self.blank = ("", "") if start else (" ", encoder.blank)
+        self.most = REMEMBERED // 5 if start else REMEMBERED
+
+    def __missing__(self, piece: str) -> bytes | None:
+        if self.before and (not piece or piece[0].isspace()):
+            return None
+        encoder, word = self.encoder, piece.rstrip(_MARKS)
+        if len(word) < len(piece) and word[-1:] in _LATIN:
+            return self[word] + encoder.starts[piece[len(word):]]
+        line, end, rest = piece.partition("\n")
+        if (end and encoder.newline is not None and line[-1:] in _LINE_ENDS and rest[:1] in _LATIN
+                and "\n" not in rest):
+            return self[line] + encoder.newline + encoder.starts[rest]
+        if _WORD.fullmatch(piece):
+            # One part for the tokenizer's model, which is asked directly: that takes a third of the time.
+            ids = _as_bytes([t.id for t in encoder.tokenize(self.blank + piece.translate(encoder.letters))])
+        else:
+            ids = encoder.encode_directly(self.before + piece)
+        if len(piece) <= LONGEST and len(self) < self.most:
             self[piece] = ids
         return ids
 
@@ -73,33 +91,41 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.vocabulary_size = self.tokenizer.get_vocab_size()
         # What normalisation and splitting make of single letters, and of a blank before one.
-        self.letters = {ord(letter): self._before_model(letter) for letter in _LETTERS}
-        self.blank = self._before_model(" a").removesuffix(self.letters[ord("a")])
+        self.letters = {ord(letter): "".join(self._before_model(letter)) for letter in _LETTERS}
+        self.blank = "".join(self._before_model(" a")).removesuffix(self.letters[ord("a")])
         self.tokenize = self.tokenizer.model.tokenize
-        self.pieces = _Pieces(self)
+        # Some tokenizers join a line's end to the marks before it. Then it has no ids of its own.
+        apart = all(self._before_model(f"{end}\na") == [*self._before_model(end), *self._before_model("\n"), *self._before_model("a")]
+                    for end in ("a", "a."))
+        self.newline = self.encode_directly("\n") if apart else None
+        self.starts, self.pieces = _Pieces(self, start=True), _Pieces(self, start=False)
 
-    def _before_model(self, text: str) -> str:
+    def _before_model(self, text: str) -> list[str]:
         normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
         text = normalizer.normalize_str(text) if normalizer else text
-        return "".join(part for part, _ in splitter.pre_tokenize_str(text)) if splitter else text
-
-    def encode_piece(self, piece: str) -> bytes:
-        """Ids of a blank and ``piece``. A word of Latin letters is one part for the
-        tokenizer's model, which is asked directly: that takes a third of the time."""
-        if _WORD.fullmatch(piece):
-            return _as_bytes([t.id for t in self.tokenize(self.blank + piece.translate(self.letters))])
-        return self.encode_directly(" " + piece)
+        return [part for part, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
 
     def encode_directly(self, text: str) -> bytes:
         (found,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return _as_bytes(found.ids)
 
     def encode(self, text: str) -> bytes:
-        first, *rest = text.split(" ")
-        try:
-            return (self.encode_directly(first) if first else b"") + b"".join(map(self.pieces.__getitem__, rest))
-        except _Irregular:
-            return self.encode_directly(text)
+        return self.encode_all(pa.array([text]))[0]
+
+    def encode_all(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text; null is empty. A piece that the texts share is looked up once."""
+        texts = pc.fill_null(texts, "")
+        split = pc.split_pattern(texts, " ")
+        parts, offsets = split.flatten(), split.offsets.to_numpy()
+        follows = np.ones(len(parts), dtype=bool)
+        follows[offsets[:-1]] = False
+        pieces = parts.filter(pa.array(follows)).dictionary_encode()
+        known = pa.array([self.pieces[piece] for piece in pieces.dictionary.to_pylist()], pa.large_binary())
+        # Null if any of a text's pieces is.
+        rests = pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets - np.arange(len(offsets), dtype=np.int32)),
+                                                        known.take(pieces.indices)), pa.scalar(b"", pa.large_binary()))
+        return [self.encode_directly(texts[i].as_py()) if rest is None else self.starts[first] + rest
+                for i, (first, rest) in enumerate(zip(parts.take(pa.array(offsets[:-1])).to_pylist(), rests.to_pylist()))]
 
 
 @lru_cache(maxsize=2)
@@ -124,7 +150,7 @@ def with_token_counts(docs: DataFrame, tokenizer: str, column: str, text: str =
     definition = shared_definition(docs.sparkSession, tokenizer)
 
     def setup() -> Callable[[list], list]:
-        encode = encoder(definition.value).encode
-        return lambda texts: [[len(encode(t.decode() if t else "")) // 4 + 1 for t in texts]]
+        encode = encoder(definition.value).encode_all
+        return lambda texts: [[len(ids) // 4 + 1 for ids in encode(pa.array(texts, pa.string()))]]
 
     return with_text_columns(docs, text, f"`{column}` bigint", setup)

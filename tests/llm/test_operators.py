@@ -10,6 +10,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ratewise.llm import (chat, decontamination, licences, near_duplicates, neighbours, packing, pii, quality,
@@ -307,6 +308,28 @@ def test_remembered_pieces_give_the_ids_of_whole_texts(file):
         assert encoder.encode(text) == encoder.encode_directly(text), repr(text)
 
 
+@needs_tokenizers
+@pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_known_words_with_marks_or_on_two_lines_are_not_encoded_again(file):
+    with open(tokenizer_path(file), encoding="utf-8") as definition:
+        encoder = Encoder(definition.read())
+    directly, asked = encoder.encode_directly, []
+    encoder.encode_directly = lambda text: asked.append(text) or directly(text)
+    words = ["Usage", "of", "énergie", "meters"]
+    texts = [f"{a} {b}.\n{a} {a}$$$ {b}\n{a}" for a in words for b in words]
+    assert [encoder.encode(text) for text in texts] == [directly(text) for text in texts]
+    assert sorted(asked) == ["$$$", "."]
+
+
+@needs_tokenizers
+@pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_texts_encoded_together_keep_their_own_ids(file):
+    with open(tokenizer_path(file), encoding="utf-8") as definition:
+        encoder = Encoder(definition.read())
+    texts = ["a b", None, "", " ", "a  b", "b.\n\nb a", "a \nb", " a", "b", "it's.\nit's b", "b\nx\u0301 a", "a b"]
+    assert encoder.encode_all(pa.array(texts)[1:]) == [encoder.encode_directly(text or "") for text in texts[1:]]
+
+
 @needs_tokenizers
 @pytest.mark.parametrize("texts", [["a b"], ["tiny", "other tiny text"], [f"text number {i} about the same thing" for i in range(400)]])
 def test_small_stores_share_a_dictionary_too(spark, scratch, texts):
